@@ -20,7 +20,7 @@ from arrears import schemas as S
 from arrears.functions import encoding, features
 from arrears.operators import aggregate as A
 from arrears.operators.join import attach_labels as pair_with_labels
-from arrears.operators.join import join_outer, label_per_user, merge_by_key, union_all
+from arrears.operators.join import label_per_user, merge_by_key, union_all
 from arrears.sources.tables import load_tables
 
 FEATURE_SOURCES = ["user_info", "bill_detail", "browse_history", "loan_time"]
@@ -127,14 +127,17 @@ def bill_browse_nulls(bill: DataFrame, browse: DataFrame) -> DataFrame:
 
 
 def nulls_rows(tables: dict[str, DataFrame]) -> DataFrame:
-    """Outer join of profile rows, per-user summaries and loan rows.
+    """Outer-join rows of profile, per-user summaries and loan rows.
 
     A user with p profile rows and l loan rows gets max(p,1) * max(l,1) rows.
+    The joins are left joins from the distinct user keys, so every join keeps
+    the keys' hash partitioning on userid and only the right sides shuffle.
     """
     summ = bill_browse_nulls(tables["bill_detail"], tables["browse_history"])
     prof = tables["user_info"].select(S.KEY, *S.PROFILE_CODES)
     loan = tables["loan_time"].select(S.KEY, "loan_time")
-    rows = join_outer([prof, summ, loan], S.KEY)
+    keys = feature_users(tables)
+    rows = keys.join(prof, S.KEY, "left").join(summ, S.KEY, "left").join(loan, S.KEY, "left")
     return rows.select(
         S.KEY,
         *S.PROFILE_CODES,
