@@ -15,6 +15,7 @@ from arrears.functions import features
 from arrears.operators import aggregate as A
 from arrears.operators.join import merge_by_key, salted_join, union_all
 from arrears.operators.order import first_rows
+from arrears.operators.sketches import heavy_hitters
 from arrears.sources.tables import load_tables
 
 
@@ -137,6 +138,13 @@ def top_browsers_of(browse: DataFrame, n: int = 100) -> DataFrame:
     )
 
 
+def approx_top_browsers_of(browse: DataFrame, n: int = 100, k: int = 2000) -> DataFrame:
+    """The heaviest browsing accounts from a Misra-Gries pass (error at most rows / (k+1))."""
+    hh = heavy_hitters(browse, S.KEY, k)
+    top = first_rows(hh, [F.col("est").desc(), F.col(S.KEY).asc()], n, row_col="rank")
+    return top.select("rank", S.KEY, F.col("est").alias("est_rows"))
+
+
 def preview_user_info_of(user_info: DataFrame, n: int = 5) -> DataFrame:
     order = [F.col(c).asc_nulls_first() for c in [S.KEY] + S.PROFILE_CODES + [S.SPLIT]]
     return first_rows(user_info.select(S.KEY, *S.PROFILE_CODES, S.SPLIT), order, n)
@@ -272,6 +280,11 @@ def top_browsers(spark: SparkSession, folder: str) -> DataFrame:
     return top_browsers_of(load_tables(spark, folder, ["browse_history"])["browse_history"])
 
 
+def approx_top_browsers(spark: SparkSession, folder: str) -> DataFrame:
+    """Heavy browsing accounts found in one bounded-memory pass."""
+    return approx_top_browsers_of(load_tables(spark, folder, ["browse_history"])["browse_history"])
+
+
 def preview_user_info(spark: SparkSession, folder: str) -> DataFrame:
     """The first five profile rows in key order."""
     return preview_user_info_of(load_tables(spark, folder, ["user_info"])["user_info"])
