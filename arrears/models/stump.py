@@ -40,7 +40,9 @@ def first_split(
         F.max("value").alias("top"),
     )
     known = per_value.where(F.col("value").isNotNull())
-    buckets = buckets_for(rows_hint, len(feature_names)) if rows_hint else 1
+    if rows_hint is None:
+        rows_hint = known.count()
+    buckets = buckets_for(rows_hint, len(feature_names))
     cum = ordered_prefix_sums(known, ["fidx"], ["value"], ["gv", "hv"], buckets=buckets)
     # ``totals`` has one row per feature: a bounded lookup table.
     cand = cum.join(F.broadcast(totals), "fidx").where(F.col("value") < F.col("top"))

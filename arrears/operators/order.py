@@ -19,10 +19,11 @@ DEFAULT_BUCKETS = 64
 ROWS_PER_BUCKET = 2_000_000
 
 
-def buckets_for(rows: int, parts: int = 1, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
+def buckets_for(rows: int, parts: int = 1, rows_per_bucket: int | None = None) -> int:
     """Bucket count that keeps each bucket of a part near ``rows_per_bucket`` rows."""
     per_part = max(1, rows // max(1, parts))
-    return int(min(4096, max(1, math.ceil(per_part / rows_per_bucket))))
+    target = rows_per_bucket or ROWS_PER_BUCKET
+    return int(min(4096, max(1, math.ceil(per_part / target))))
 
 
 def _with_buckets(df: DataFrame, part_cols: list[str], bucket_key: Column, buckets: int) -> DataFrame:

@@ -34,7 +34,7 @@ def labelled_zeros(tables: dict[str, DataFrame]) -> DataFrame:
 def feature_auc_of(tables: dict[str, DataFrame]) -> DataFrame:
     rows = labelled_zeros(tables)
     long = stacked(rows, NUMERIC, ["label"])
-    return exact_auc(long, ["feature"], "value").select("feature", "users", "positives", "auc")
+    return exact_auc(long, ["feature"], "value", groups_hint=len(NUMERIC)).select("feature", "users", "positives", "auc")
 
 
 def quantile_edges(df: DataFrame, columns: list[str], probs: list[float], accuracy: int = 10000) -> dict[str, list[float]]:

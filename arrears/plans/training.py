@@ -166,7 +166,7 @@ def score_from_wide(spark: SparkSession, folder: str) -> DataFrame:
     return write_and_read_scores(spark, fit.scores, "wide-scores")
 
 
-FIXED_ROUNDS = replace(B.SCALED_PARAMS, rounds=10, colsample_bytree=1.0)
+FIXED_ROUNDS = replace(B.SCALED_PARAMS, rounds=20, colsample_bytree=1.0)
 
 
 def gbt_fixed_rounds_margins(spark: SparkSession, folder: str) -> DataFrame:
@@ -215,7 +215,7 @@ def _ml_frame(tables: dict[str, DataFrame]) -> tuple[DataFrame, list[str]]:
     return out.checkpoint(eager=True), cols
 
 
-GBT_ROUNDS = 50
+GBT_ROUNDS = 20
 
 
 def train_gbt_scores(spark: SparkSession, folder: str) -> DataFrame:

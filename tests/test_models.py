@@ -32,6 +32,17 @@ def test_exact_auc_matches_all_pairs(spark, pairs):
     assert (got is None and exp is None) or got == pytest.approx(exp)
 
 
+def test_bucketed_exact_auc_matches_all_pairs(spark, monkeypatch):
+    from arrears.operators import order
+
+    monkeypatch.setattr(order, "ROWS_PER_BUCKET", 5)
+    rnd = random.Random(11)
+    pairs = [(rnd.randint(0, 1), float(rnd.randint(0, 40))) for _ in range(300)]
+    df = spark.createDataFrame([(g, y, s) for g in (0, 1) for y, s in pairs], "g int, label int, score double")
+    got = exact_auc(df, ["g"], "score", groups_hint=2).collect()
+    assert all(r.auc == pytest.approx(brute_auc(pairs)) for r in got)
+
+
 def test_binned_auc_close_to_exact(spark):
     rnd = random.Random(3)
     rows = [(0, int(rnd.random() < 0.3 + 0.4 * (i % 100) / 100), float(i % 100), (i % 100) // 10) for i in range(2000)]
