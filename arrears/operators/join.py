@@ -49,8 +49,8 @@ def attach_labels(features: DataFrame, overdue: DataFrame, key: str = "userid")
 
 
 def hot_keys(df: DataFrame, key: str, min_rows: int) -> DataFrame:
-    """Keys holding at least ``min_rows`` rows; at most ``rows / min_rows`` of them."""
-    return df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_rows).select(key)
+    """(key, _n): keys holding at least ``min_rows`` rows; at most ``rows / min_rows`` of them."""
+    return df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_rows)
 
 
 def salted_join(
@@ -59,27 +59,30 @@ def salted_join(
     key: str,
     how: str = "inner",
     hot_rows: int = 2_000_000,
-    salts: int = 64,
 ) -> DataFrame:
     """Join event rows to a table with one row per key, splitting hot keys.
 
-    Keys of ``big`` with at least ``hot_rows`` rows are spread over ``salts``
-    shuffle partitions by a hash of the whole row (deterministic, so a retried
-    task lands its rows in the same place), and the matching ``small`` rows are
-    copied once per salt.  Other keys join as usual.  The hot-key list is
-    bounded by ``rows(big) / hot_rows`` and is broadcast.
+    A key of ``big`` with ``n >= hot_rows`` rows is spread over
+    ``ceil(n / hot_rows)`` salts by a hash of the whole row (deterministic, so
+    a retried task sends its rows to the same place), and its ``small`` row is
+    copied once per salt; no salt then holds more than about ``hot_rows`` rows
+    of one key.  Other keys join as usual.  The hot-key table has at most
+    ``rows(big) / hot_rows`` rows and is broadcast; the copies it causes number
+    at most that plus the hot-key count.
     """
     if how not in ("inner", "left"):
         raise ValueError("salted_join supports inner and left joins")
-    hot = F.broadcast(hot_keys(big, key, hot_rows).withColumn("_hot", F.lit(True)))
+    hot = F.broadcast(
+        hot_keys(big, key, hot_rows).select(key, F.ceil(F.col("_n") / F.lit(hot_rows)).cast("int").alias("_salts"))
+    )
     row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
     b = big.join(hot, key, "left").withColumn(
-        "_salt", F.when(F.col("_hot"), F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0)).cast("int")
-    ).drop("_hot")
+        "_salt", F.coalesce(F.pmod(row_hash, F.col("_salts")), F.lit(0)).cast("int")
+    ).drop("_salts")
     s = small.join(hot, key, "left").withColumn(
         "_salt",
         F.explode(
-            F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+            F.when(F.col("_salts").isNotNull(), F.sequence(F.lit(0), F.col("_salts") - 1)).otherwise(F.array(F.lit(0)))
         ),
-    ).drop("_hot")
+    ).drop("_salts")
     return b.join(s, [key, "_salt"], how).drop("_salt")

@@ -21,6 +21,7 @@ from arrears.functions import encoding, features
 from arrears.operators import aggregate as A
 from arrears.operators.join import attach_labels as pair_with_labels
 from arrears.operators.join import label_per_user, merge_by_key, union_all
+from arrears.session import materialize
 from arrears.sources.tables import load_tables
 
 FEATURE_SOURCES = ["user_info", "bill_detail", "browse_history", "loan_time"]
@@ -107,7 +108,9 @@ def features_from_wide(wide: DataFrame, levels: dict[str, list[int]] | None = No
 
 
 def features_zeros(tables: dict[str, DataFrame]) -> tuple[DataFrame, dict]:
-    return features_from_wide(merge_sources_wide(tables))
+    """Zeros-rule features; the merged per-user table is materialised once, then
+    fitting the levels and deriving the output both read it."""
+    return features_from_wide(materialize(merge_sources_wide(tables)))
 
 
 # ---------------------------------------------------------------- nulls path
@@ -153,7 +156,7 @@ def nulls_rows(tables: dict[str, DataFrame]) -> DataFrame:
 
 def features_nulls(tables: dict[str, DataFrame]) -> tuple[DataFrame, dict]:
     """Feature rows of the single-script path with a ``dummies`` map column."""
-    rows = nulls_rows(tables)
+    rows = materialize(nulls_rows(tables))
     levels = encoding.fit_levels([(rows, S.CATEGORICAL)], S.CATEGORICAL)
     out = rows.select(
         S.KEY,

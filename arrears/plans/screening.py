@@ -15,6 +15,7 @@ from arrears import schemas as S
 from arrears.models.metrics import binned_auc, exact_auc
 from arrears.operators.join import distinct_labels
 from arrears.plans import features as P
+from arrears.session import materialize
 from arrears.sources.tables import load_tables
 
 NUMERIC = S.ZEROS_NUMERIC
@@ -27,8 +28,9 @@ def stacked(df: DataFrame, columns: list[str], keep: list[str]) -> DataFrame:
 
 
 def labelled_zeros(tables: dict[str, DataFrame]) -> DataFrame:
+    """Zeros-rule feature rows of labelled users, materialised (read by several actions)."""
     feats, _ = P.features_zeros(tables)
-    return feats.join(distinct_labels(tables["overdue"]), S.KEY, "inner")
+    return materialize(feats.join(distinct_labels(tables["overdue"]), S.KEY, "inner"))
 
 
 def feature_auc_of(tables: dict[str, DataFrame]) -> DataFrame:
@@ -43,16 +45,17 @@ def quantile_edges(df: DataFrame, columns: list[str], probs: list[float], accura
     return {c: list(row[c] or []) for c in columns}
 
 
-def binned_feature_auc_of(tables: dict[str, DataFrame], bins: int = 1000) -> DataFrame:
+def binned_feature_auc_of(tables: dict[str, DataFrame], bins: int = 200) -> DataFrame:
     """AUC from equal-frequency bins (``Bucketizer`` on quantile edges), one bin = one value tie.
 
-    With about ``bins`` equal-frequency bins the pairs sharing a bin are about
-    ``1/bins`` of all pairs, so the error stays far below 0.01; a heavily
+    The error is at most half the share of (positive, negative) pairs that
+    share a bin.  With ``bins`` equal-frequency bins that share is about
+    ``1/bins`` (0.005 for 200), so the error stays well below 0.01; a heavily
     repeated value gets a bin of its own, where ties are exact anyway.
     """
     rows = labelled_zeros(tables)
     probs = [i / bins for i in range(1, bins)]
-    edges = quantile_edges(rows, NUMERIC, probs)
+    edges = quantile_edges(rows, NUMERIC, probs, accuracy=20 * bins)
     splits = []
     for c in NUMERIC:
         e = sorted({float(v) for v in edges[c] if v is not None})

@@ -32,3 +32,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_path(spark: SparkSession, name: str) -> str:
     """A fresh folder below the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and read it back (cuts lineage).
+
+    Used where a per-user table feeds more than one action, so the raw event
+    tables behind it are scanned once.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

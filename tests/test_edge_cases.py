@@ -111,3 +111,14 @@ def test_one_stump(spark):
     assert (r.feature, r.threshold, r.nulls_left) == ("x", 2.0, False)
     assert r.gain == pytest.approx(2.266667, abs=1e-6)
     assert (r.left_weight, r.right_weight) == pytest.approx((-0.066667, 0.1), abs=1e-6)
+
+
+def test_salted_join_equals_plain_join(spark):
+    from arrears.operators.join import salted_join
+
+    events = spark.createDataFrame([(1, i) for i in range(50)] + [(2, 1), (3, 2)], "userid bigint, t bigint")
+    users = spark.createDataFrame([(1, 100), (2, 200)], "userid bigint, loan_time bigint")
+    for how in ("inner", "left"):
+        got = sorted(map(tuple, salted_join(events, users, "userid", how, hot_rows=7).collect()))
+        exp = sorted(map(tuple, events.join(users, "userid", how).collect()))
+        assert got == exp
