@@ -12,6 +12,7 @@ from arrears import schemas as S
 from arrears.operators import aggregate as A
 from arrears.operators.join import distinct_labels, label_per_user, union_all
 from arrears.operators.order import global_rank, text_order_key
+from arrears.operators.rows import split_by_position as split_rows_by_position
 from arrears.plans.features import FEATURE_SOURCES, LABELLED_SOURCES, feature_users
 from arrears.sources.tables import TYPED_TABLES, load_tables
 
@@ -171,10 +172,7 @@ def split_by_position_of(tables: dict[str, DataFrame]) -> DataFrame:
     """Position of every user in key order, and which side of the labelled count it falls."""
     users = feature_users(tables)
     n = tables["overdue"].select(S.KEY).distinct().count()
-    ranked = global_rank(users, [S.KEY], rank_col="position")
-    return ranked.select(
-        S.KEY, F.col("position").cast("bigint"), F.when(F.col("position") <= n, "train").otherwise("score").alias("part")
-    )
+    return split_rows_by_position(users, n, S.KEY).select(S.KEY, F.col("position").cast("bigint"), "part")
 
 
 def users_in_text_order_of(tables: dict[str, DataFrame]) -> DataFrame:

@@ -123,6 +123,12 @@ def wide_fit(spark: SparkSession, folder: str, params: B.BoostParams = QUERY_PAR
     return _fit_cached(spark, ("wide", folder, params), build)
 
 
+def score_wide(wide: DataFrame, overdue: DataFrame, params: B.BoostParams = QUERY_PARAMS) -> FitResult:
+    """Score any wide table (e.g. one read back with ``sinks.read_wide``) against labels by userid."""
+    data, names = wide_training_data(wide, overdue)
+    return fit_and_score(data, names, params)
+
+
 def write_and_read_scores(spark: SparkSession, scores: DataFrame, name: str) -> DataFrame:
     path = run_path(spark, name)
     sinks.write_scores(scores, path)

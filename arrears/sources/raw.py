@@ -13,15 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from arrears import schemas as S
+from arrears.operators.rows import route
 
 # Record separators: space, tab, carriage return, form feed, newline.
 RECORD = r"[^ \t\r\f\n]+"
 INTEGER = r"^[+-]?[0-9]+$"
 DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
-ACTIONS = {"bill": "aggregated", "browse": "aggregated", "user": "passed", "loan": "passed"}
-
-
 def scan_sources(spark: SparkSession, path: str) -> DataFrame:
     """Read a directory of text files as (file_name, line_no, line).
 
@@ -142,11 +140,7 @@ def parse_source(checked: DataFrame, source: str, keep_position: bool = True) ->
 
 def source_counts(checked: DataFrame) -> DataFrame:
     """Records, rejects and distinct accepted users per source, with its routing."""
-    src = F.col("source")
-    action = F.lit("unknown")
-    for s, a in ACTIONS.items():
-        action = F.when(src == s, F.lit(a)).otherwise(action)
-    action = F.when(src.isin(*S.IGNORED_SOURCES), F.lit("ignored")).otherwise(action)
+    action = route("source", S.IGNORED_SOURCES)
     counted_key = F.when(
         F.col("reason").isNull() & key_ok(), F.col("userid_text").try_cast("bigint")
     )

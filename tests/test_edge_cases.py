@@ -122,3 +122,17 @@ def test_salted_join_equals_plain_join(spark):
         got = sorted(map(tuple, salted_join(events, users, "userid", how, hot_rows=7).collect()))
         exp = sorted(map(tuple, events.join(users, "userid", how).collect()))
         assert got == exp
+
+
+def test_row_operators(spark):
+    from arrears.operators import rows as R
+
+    df = spark.createDataFrame([(3, 1, None), (1, 2, 5), (3, 4, 6), (20, 0, None)], "userid bigint, a int, b int")
+    assert R.project(df, ["userid", "a", "b"], ["b"]).columns == ["userid", "a"]
+    assert [(r.userid, r.rows) for r in R.duplicate_keys(df).collect()] == [(3, 2)]
+    assert R.fill_defaults(df, ["b"]).where("b IS NULL").count() == 0
+    pos = R.split_by_position(df.select("userid").distinct(), 2, "userid", as_text=True)
+    assert [(r.userid, r.part) for r in pos.orderBy("position").collect()] == [(1, "train"), (20, "train"), (3, "score")]
+    recs = spark.createDataFrame([("bill",), ("bank",), ("misc",), ("user",)], "source string")
+    assert [r.source for r in R.exclude_sources(recs, ["bank"]).collect()] == ["bill", "misc", "user"]
+    assert [r.a for r in recs.select(R.route().alias("a")).collect()] == ["aggregated", "ignored", "unknown", "passed"]
