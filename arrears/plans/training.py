@@ -221,7 +221,7 @@ def _ml_frame(tables: dict[str, DataFrame]) -> tuple[DataFrame, list[str]]:
     return out.checkpoint(eager=True), cols
 
 
-GBT_ROUNDS = 20
+GBT_ROUNDS = 50
 
 
 def train_gbt_scores(spark: SparkSession, folder: str) -> DataFrame:
