@@ -33,12 +33,12 @@ HOLDOUT = 0.05
 SEED = 0
 POSITIVE_WEIGHT = 0.1
 
-# Settings of the registered scoring jobs: the original values, with the L2,
-# split and child-weight penalties scaled to the training-set size, and a
-# bounded number of rounds.  Each tree level is one cluster job, so the
+# Settings of the registered scoring jobs: the original values, with the L2
+# and split penalties scaled to the training-set size, and a bounded number
+# of rounds.  Each tree level is one cluster job, so the
 # original 1,000 depth-10 rounds mean about 10,000 jobs; pass
 # ``B.REFERENCE_PARAMS`` (or ``B.SCALED_PARAMS``) to run all of them.
-QUERY_ROUNDS = 50
+QUERY_ROUNDS = 300
 QUERY_PARAMS = replace(B.SCALED_PARAMS, rounds=QUERY_ROUNDS)
 
 

@@ -14,14 +14,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     Jobs that cut lineage or stage tables write below it.  It must be set on
     the session (or on the SparkContext) by whoever runs the job.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = jdir.get() if jdir.isDefined() else None
+    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
+    root = jdir.get() if jdir.isDefined() else spark.conf.get("spark.checkpoint.dir", None)
     if not root and spark.sparkContext.master.startswith("local"):
         # A single-machine session has no shared folder: use a fresh scratch one.
         root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-        spark.conf.set("spark.checkpoint.dir", root)
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set on this session")
     if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():

@@ -108,5 +108,5 @@ def test_best_split_matches_hand_calculation():
 
 def test_scaled_penalties():
     p = B.BoostParams(reference_rows=1000).scaled(250)
-    assert (p.reg_lambda, p.gamma, p.min_child_weight) == pytest.approx((75.0, 0.05, 1.25))
+    assert (p.reg_lambda, p.gamma, p.min_child_weight) == pytest.approx((75.0, 0.05, 5.0))
     assert B.BoostParams().scaled(250) == B.BoostParams()
