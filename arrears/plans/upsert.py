@@ -18,7 +18,7 @@ from arrears.operators import aggregate as A
 from arrears.operators.join import merge_by_key
 from arrears.session import run_path
 from arrears.sources.tables import load_tables
-from arrears.streaming.keyed_table import _exists, read_keyed, upsert
+from arrears.streaming.keyed_table import path_exists, read_keyed, upsert
 
 PARTIAL_SCHEMA = T.StructType(
     [
@@ -53,7 +53,7 @@ def _ledger(path: str) -> str:
 
 
 def applied_batches(spark: SparkSession, path: str) -> set[str]:
-    if not _exists(spark, _ledger(path)):
+    if not path_exists(spark, _ledger(path)):
         return set()
     return {r["batch_id"] for r in spark.read.parquet(_ledger(path)).select("batch_id").distinct().collect()}
 

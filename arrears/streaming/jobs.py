@@ -18,8 +18,9 @@ from pyspark.sql import types as T
 
 from arrears import schemas as S
 from arrears.operators import aggregate as A
-from arrears.plans.features import finish_wide, profile_struct_zero, wide_aggregates
+from arrears.plans.features import finish_wide, wide_aggregates
 from arrears.plans.summaries import bill_floored_max_of
+from arrears.plans.wide import source_rows
 from arrears.session import run_path
 from arrears.sources import raw
 from arrears.streaming.keyed_table import read_keyed, upsert
@@ -165,8 +166,6 @@ def run_wide_from_raw(
         .trigger(availableNow=True)
         .start()
     )
-    from arrears.plans.wide import source_rows
-
     parts = source_rows(checked)
     merged = parts[0]
     for p in parts[1:]:

@@ -20,7 +20,7 @@ def bucket_of(key: str, buckets: int = BUCKETS):
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
     return fs.exists(jpath)
@@ -28,7 +28,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def read_keyed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The table's rows (without the bucket column); empty if it does not exist yet."""
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     full = T.StructType(schema.fields + [T.StructField("bucket", T.IntegerType(), True)])
     return spark.read.schema(full).parquet(path).select(*schema.fieldNames())
@@ -39,7 +39,7 @@ def upsert(updates: DataFrame, path: str, key: str = "userid", buckets: int = BU
     spark = updates.sparkSession
     upd = updates.withColumn("bucket", bucket_of(key, buckets))
     touched = upd.select("bucket").distinct()
-    if _exists(spark, path):
+    if path_exists(spark, path):
         old = spark.read.schema(upd.schema).parquet(path)
         kept = old.join(F.broadcast(touched), "bucket", "left_semi").join(upd.select(key), key, "left_anti")
         merged = kept.unionByName(upd)
