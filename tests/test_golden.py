@@ -93,3 +93,12 @@ def test_each_indicator_group_sums_to_one(gt):
     for u, c, s in values:
         absent = (u == 12 and c != "repay_state") or (u in (10, 11) and c == "repay_state")
         assert s == (0 if absent else 1), (u, c)
+
+
+def test_wide_job_rerun_replaces_output(spark, scratch):
+    lines = golden.raw_lines(spark)
+    W.run_wide_job(spark, lines, scratch)
+    again = W.run_wide_job(spark, lines, scratch)
+    assert again.count() == len(golden.WIDE_CSV)
+    assert spark.read.text(f"{scratch}/result").count() == len(golden.WIDE_CSV)
+    assert spark.read.parquet(f"{scratch}/buf").groupBy("userid", "source").count().where("count > 1").count() == 0
