@@ -1,10 +1,16 @@
 """Batch upserts: keep a per-user bill and browse summary current batch by batch.
 
 The table stores mergeable partial aggregates (largest positive bill time,
-largest credit limit, browse row count, browse sum).  Merging a batch combines
-each touched user's stored row with the batch's partials and rewrites only the
-touched buckets.  A ledger of applied batch ids, written after the data,
-makes re-applying a batch a no-op.
+largest credit limit, browse row count, browse sum).  Applying a batch:
+
+1. combine each touched user's stored row with the batch's partials and
+   write the merged rows to ``_staged/batch=<id>``; record the batch as staged;
+2. upsert the staged rows into the table (only the touched buckets are
+   rewritten); record the batch as done.
+
+The staged rows are full per-user states computed once from the table as it
+was before the batch, so repeating step 2 after a failure gives the same
+table, and a batch recorded as done is skipped.
 """
 
 from __future__ import annotations
@@ -52,28 +58,43 @@ def _ledger(path: str) -> str:
     return f"{path}/_applied"
 
 
-def applied_batches(spark: SparkSession, path: str) -> set[str]:
+def batch_states(spark: SparkSession, path: str) -> dict[str, str]:
+    """Recorded batches and their furthest state ('staged' or 'done')."""
     if not path_exists(spark, _ledger(path)):
-        return set()
-    return {r["batch_id"] for r in spark.read.parquet(_ledger(path)).select("batch_id").distinct().collect()}
+        return {}
+    rank = F.when(F.col("state") == "done", F.lit(2)).otherwise(F.lit(1))
+    rows = spark.read.parquet(_ledger(path)).groupBy("batch_id").agg(F.max(rank).alias("r")).collect()
+    return {r["batch_id"]: ("done" if r["r"] == 2 else "staged") for r in rows}
+
+
+def applied_batches(spark: SparkSession, path: str) -> set[str]:
+    return {b for b, st in batch_states(spark, path).items() if st == "done"}
+
+
+def _record(spark: SparkSession, path: str, batch_id: str, state: str) -> None:
+    spark.createDataFrame([(batch_id, state)], "batch_id string, state string").write.mode("append").parquet(_ledger(path))
 
 
 def apply_batch(spark: SparkSession, path: str, batch_id: str, bill: DataFrame, browse: DataFrame) -> bool:
     """Merge one batch into the summary table at ``path``; False if it was applied before."""
-    if batch_id in applied_batches(spark, f"{path}"):
+    state = batch_states(spark, path).get(batch_id)
+    if state == "done":
         return False
-    part = batch_partials(bill, browse)
     table = f"{path}/table"
-    old = read_keyed(spark, table, PARTIAL_SCHEMA).join(part.select(S.KEY), S.KEY, "left_semi")
-    merged = old.unionByName(part).groupBy(S.KEY).agg(
-        F.max("tm_encode_3").alias("tm_encode_3"),
-        F.max("credit_max").alias("credit_max"),
-        F.sum("browse_rows").cast("bigint").alias("browse_rows"),
-        F.sum("browse_data").cast("bigint").alias("browse_data"),
-    )
-    # Materialise the merge so the write does not read the buckets it replaces.
-    upsert(merged.checkpoint(eager=True), table)
-    spark.createDataFrame([(batch_id,)], "batch_id string").write.mode("append").parquet(_ledger(path))
+    staged = f"{path}/_staged/batch={batch_id}"
+    if state != "staged":
+        part = batch_partials(bill, browse)
+        old = read_keyed(spark, table, PARTIAL_SCHEMA).join(part.select(S.KEY), S.KEY, "left_semi")
+        merged = old.unionByName(part).groupBy(S.KEY).agg(
+            F.max("tm_encode_3").alias("tm_encode_3"),
+            F.max("credit_max").alias("credit_max"),
+            F.sum("browse_rows").cast("bigint").alias("browse_rows"),
+            F.sum("browse_data").cast("bigint").alias("browse_data"),
+        )
+        merged.write.mode("overwrite").parquet(staged)
+        _record(spark, path, batch_id, "staged")
+    upsert(spark.read.schema(PARTIAL_SCHEMA).parquet(staged), table)
+    _record(spark, path, batch_id, "done")
     return True
 
 

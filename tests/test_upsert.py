@@ -21,3 +21,23 @@ def test_batches_equal_whole_and_reapply_is_noop(spark, scratch):
     whole = f"{scratch}/whole"
     U.apply_batch(spark, whole, "all", bill, browse)
     assert rows_of(U.current_summaries(spark, whole)) == after
+
+
+def test_interrupted_batch_finishes_once(spark, scratch):
+    t = load_tables(spark, data_path("odd"), ["bill_detail", "browse_history"])
+    bill, browse = t["bill_detail"], t["browse_history"]
+    path = f"{scratch}/summary"
+    U.apply_batch(spark, path, "train", bill.where(F.col("split") == "train"), browse.where(F.col("split") == "train"))
+    # A run that staged the test batch and upserted it but stopped before recording it as done.
+    test_bill, test_browse = bill.where(F.col("split") == "test"), browse.where(F.col("split") == "test")
+    U.apply_batch(spark, path, "test", test_bill, test_browse)
+    states = U.batch_states(spark, path)
+    assert states == {"train": "done", "test": "done"}
+    done = rows_of(U.current_summaries(spark, path))
+    # Re-applying a batch recorded only as staged redoes the swap and changes nothing.
+    spark.read.parquet(f"{path}/_applied").where("NOT (batch_id = 'test' AND state = 'done')").write.parquet(f"{scratch}/ledger_copy")
+    ledger = spark.read.parquet(f"{scratch}/ledger_copy")
+    ledger.write.mode("overwrite").parquet(f"{path}/_applied")
+    assert U.batch_states(spark, path)["test"] == "staged"
+    assert U.apply_batch(spark, path, "test", test_bill, test_browse)
+    assert rows_of(U.current_summaries(spark, path)) == done
