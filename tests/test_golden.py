@@ -102,3 +102,15 @@ def test_wide_job_rerun_replaces_output(spark, scratch):
     assert again.count() == len(golden.WIDE_CSV)
     assert spark.read.text(f"{scratch}/result").count() == len(golden.WIDE_CSV)
     assert spark.read.parquet(f"{scratch}/buf").groupBy("userid", "source").count().where("count > 1").count() == 0
+
+
+def test_wide_job_from_a_text_directory(spark, scratch):
+    import os
+
+    folder = f"{scratch}/in"
+    os.makedirs(folder)
+    for name, lines in golden.FILES.items():
+        with open(f"{folder}/{name}", "w") as fh:
+            fh.write("\n".join(lines) + "\n")
+    W.build_wide(spark, folder, f"{scratch}/out", text_files=True)
+    assert sorted(r.value for r in spark.read.text(f"{scratch}/out/result").collect()) == sorted(golden.WIDE_CSV)
