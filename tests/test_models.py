@@ -2,6 +2,7 @@
 
 import itertools
 import random
+from dataclasses import replace
 
 import pytest
 from hypothesis import given, settings
@@ -98,12 +99,38 @@ def test_best_split_matches_hand_calculation():
 
     # x = 1, 2, 3, 4, missing, missing; y = 0, 0, 1, 1, 1, 1 at margin 0, unit weights.
     hist = pd.DataFrame(
-        {"node": [1] * 5, "pos": [0] * 5, "bin": [0, 1, 2, 3, -1], "gb": [0.5, 0.5, -0.5, -0.5, -1.0], "hb": [0.25] * 4 + [0.5]}
+        {
+            "node": [1] * 5, "pos": [0] * 5, "bin": [0, 1, 2, 3, -1],
+            "gb": [0.5, 0.5, -0.5, -0.5, -1.0], "hb": [0.25] * 4 + [0.5], "cb": [1, 1, 1, 1, 2],
+        }
     )
     p = B.BoostParams(reg_lambda=1.0, gamma=0.0, min_child_weight=0.0)
     r = B.best_splits(hist, p)[1]
     assert r["valid"] and r["bin"] == 1 and r["ml"] is False
     assert r["gain"] == pytest.approx(2.266667, abs=1e-6)
+    assert (r["CL"], r["CR"]) == (2, 4)
+
+
+def test_histogram_subtraction_grows_the_same_trees(spark):
+    rnd = random.Random(5)
+    rows = []
+    for i in range(800):
+        x, z = rnd.random(), (None if i % 7 == 0 else rnd.random())
+        y = int(rnd.random() < (0.7 if x > 0.5 and (z or 0) > 0.3 else 0.15))
+        rows.append((i, [x, z, rnd.random()], y, 1.0, "train"))
+    df = spark.createDataFrame(rows, "userid bigint, features array<double>, label int, weight double, set string")
+    base = B.BoostParams(rounds=3, max_depth=4, reg_lambda=1.0, gamma=0.0, min_child_weight=1.0, colsample_bytree=1.0, max_bins=16)
+    direct, _ = B.train_boosted(df, ["x", "z", "n"], replace(base, histogram_subtraction=False))
+    derived, _ = B.train_boosted(df, ["x", "z", "n"], base)
+
+    def shape(model):
+        return [
+            (sorted((k, s.feature, s.bin, s.missing_left) for k, s in t.splits.items()), sorted((k, round(v, 9)) for k, v in t.leaves.items()))
+            for t in model.trees
+        ]
+
+    assert shape(direct) == shape(derived)
+    assert sum(len(t.splits) for t in direct.trees) > 3
 
 
 def test_scaled_penalties():
