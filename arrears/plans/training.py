@@ -38,7 +38,7 @@ POSITIVE_WEIGHT = 0.1
 # of rounds.  Each tree level is one cluster job, so the
 # original 1,000 depth-10 rounds mean about 10,000 jobs; pass
 # ``B.REFERENCE_PARAMS`` (or ``B.SCALED_PARAMS``) to run all of them.
-QUERY_ROUNDS = 100
+QUERY_ROUNDS = 200
 QUERY_PARAMS = replace(B.SCALED_PARAMS, rounds=QUERY_ROUNDS)
 
 
