@@ -229,7 +229,7 @@ def train_gbt_scores(spark: SparkSession, folder: str) -> DataFrame:
 
     Rounds are capped at ``GBT_ROUNDS``: MLlib builds each tree with several
     jobs per level, and 1,000 depth-10 trees take far longer than a scoring run
-    should.  The second-order trainer runs the full 1,000.
+    should.  Leaves hold at least 20 rows (``GBTSettings.min_instances``).
     """
     tables = load_tables(spark, folder, P.LABELLED_SOURCES)
     data, _ = _ml_frame(tables)
