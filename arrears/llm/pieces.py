@@ -19,7 +19,7 @@ _RUN = re.compile(r"\s\s")
 _CUT = re.compile(r"(?<=\S) (?=\S)")
 
 #: Words that a worker remembers before it starts to forget those not met since.
-REMEMBERED = 350_000
+REMEMBERED = 250_000
 
 #: Characters of the texts that are cut up at a time.
 PART_CHARS = 1_000_000

@@ -44,7 +44,7 @@ class _Words:
     def words(self, words: list[str]) -> list[bytes]:
         if not words:
             return []
-        ids = np.array(self.tokenizer.encode("".join([" " + w for w in words]), add_special_tokens=False).ids, "<i4")
+        ids = np.frombuffer(self.separate(["".join([" " + w for w in words])])[0], "<i4")
         ends = np.cumsum([len(w.encode()) + 1 for w in words])
         places = (4 * (np.searchsorted(np.cumsum(self.lengths[ids]), ends) + 1)).tolist()
         raw = ids.tobytes()
