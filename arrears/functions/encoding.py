@@ -53,14 +53,16 @@ def category_levels(frames: list[tuple[DataFrame, list[str]]]) -> DataFrame:
 
 def fit_levels(frames: list[tuple[DataFrame, list[str]]], columns: list[str]) -> dict[str, list[int]]:
     """Collect the sorted level list of each column (a bounded, small result)."""
-    rows = level_rows(frames).collect()
+    levels = level_rows(frames)
+    # A row more than all columns may have is enough to see that there are too many.
+    rows = levels.limit(MAX_LEVELS * len(columns) + 1).collect()
     out: dict[str, list[int]] = {c: [] for c in columns}
     for r in rows:
         out[r["column_name"]].append(int(r["level"]))
     for c in out:
         out[c].sort()
         if len(out[c]) > MAX_LEVELS:
-            raise ValueError(f"{c} has {len(out[c])} distinct codes; too many to one-hot encode")
+            raise ValueError(f"{c} has more than {MAX_LEVELS} distinct codes; too many to one-hot encode")
     return out
 
 

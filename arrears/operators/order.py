@@ -39,7 +39,8 @@ def _with_buckets(df: DataFrame, part_cols: list[str], bucket_key: Column, bucke
     edges = keyed.groupBy(*parts).agg(
         F.array_distinct(F.percentile_approx("_bkey", probs, 10000)).alias("_edges")
     )
-    out = keyed.join(edges, parts, "left")
+    # One row of at most ``buckets`` edges per part.  Broadcast, both uses below share one table of them.
+    out = keyed.join(F.broadcast(edges), parts, "left")
     return out.withColumn(
         "_bucket", F.coalesce(F.size(F.filter("_edges", lambda e: e < F.col("_bkey"))), F.lit(0))
     ).drop("_edges", "_bkey", *([] if part_cols else ["_p"]))

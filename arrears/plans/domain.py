@@ -10,7 +10,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from arrears import schemas as S
@@ -66,11 +66,14 @@ def leakage_auc_gap_of(tables: dict[str, DataFrame]) -> DataFrame:
 
     def stacked(df: DataFrame, variant: str) -> DataFrame:
         entries = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in LEAKAGE_FEATURES])
-        return df.join(labels, S.KEY).select(F.lit(variant).alias("variant"), "label", F.explode(entries).alias("e")).select(
-            "variant", "label", "e.feature", "e.value"
+        return df.join(labels, S.KEY).select(S.KEY, F.lit(variant).alias("variant"), "label", F.explode(entries).alias("e")).select(
+            S.KEY, "variant", "label", "e.feature", "e.value"
         )
 
-    long = materialize(stacked(every, "all").unionByName(stacked(before, "before_loan")))
+    # A user without a value before the loan counts in neither variant, so both compare the same users.
+    values = stacked(every, "all").unionByName(stacked(before, "before_loan")).where(F.col("value").isNotNull())
+    known = Window.partitionBy(S.KEY, "feature")
+    long = materialize(values.withColumn("variants", F.count("*").over(known)).where("variants = 2").drop("variants"))
     auc = exact_auc(long, ["feature", "variant"], "value", groups_hint=2 * len(LEAKAGE_FEATURES))
     g = auc.groupBy("feature").agg(
         F.max(F.when(F.col("variant") == "all", F.col("auc"))).alias("auc_all"),

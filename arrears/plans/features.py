@@ -22,6 +22,7 @@ from arrears.operators import aggregate as A
 from arrears.operators.join import attach_labels as pair_with_labels
 from arrears.operators.join import label_per_user, merge_by_key, union_all
 from arrears.session import materialize
+from arrears.session import run_path
 from arrears.sources.tables import load_tables
 
 FEATURE_SOURCES = ["user_info", "bill_detail", "browse_history", "loan_time"]
@@ -303,14 +304,14 @@ def class_weight(label: str = "label", positive_weight: float = 0.1) -> Column:
 # ---------------------------------------------------------------- jobs
 
 
-def build_features_nulls(spark: SparkSession, folder: str) -> DataFrame:
-    """Encoded feature rows, gaps left NULL, profile x loan rows multiplied."""
-    return features_nulls(load_tables(spark, folder, FEATURE_SOURCES))[0]
+def build_features_nulls(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Encoded feature rows, gaps left NULL, profile x loan rows multiplied; written, and read back."""
+    return run_build_features(spark, folder, output or run_path(spark, "features-nulls"), "nulls")
 
 
-def build_features_zeros(spark: SparkSession, folder: str) -> DataFrame:
-    """Encoded feature rows, one per user, absent values 0 and maxima floored at 0."""
-    return features_zeros(load_tables(spark, folder, FEATURE_SOURCES))[0]
+def build_features_zeros(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Encoded feature rows, one per user, absent values 0 and maxima floored at 0; written, and read back."""
+    return run_build_features(spark, folder, output or run_path(spark, "features-zeros"), "zeros")
 
 
 def merge_user_sources(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,9 +23,9 @@ from arrears.models.stump import first_split
 from arrears.operators.join import label_per_user
 from arrears.plans import features as P
 from arrears.plans.wide import build_wide
-from arrears.session import run_path
+from arrears.session import checkpoint_root, run_path
 from arrears.sources import sinks
-from arrears.sources.tables import load_tables
+from arrears.sources.tables import load_tables, read_csv_table, union_splits
 
 log = logging.getLogger(__name__)
 
@@ -33,15 +33,6 @@ HOLDOUT = 0.05
 SEED = 0
 POSITIVE_WEIGHT = 0.1
 
-# Settings of the registered scoring jobs: the original values, with the L2
-# and split penalties scaled to the training-set size, and a bounded number
-# of rounds.  Each tree level is one cluster job, so the
-# original 1,000 depth-10 rounds mean about 10,000 jobs; pass
-# ``B.REFERENCE_PARAMS`` (or ``B.SCALED_PARAMS``) to run all of them.
-QUERY_ROUNDS = 200
-QUERY_PARAMS = replace(B.SCALED_PARAMS, rounds=QUERY_ROUNDS)
-
-
 def labelled_frame(vectors: DataFrame, overdue: DataFrame, fraction: float = HOLDOUT, seed: int = SEED) -> DataFrame:
     """Vectors with label (0 when unknown), weight and set: train, validation or score."""
     labels = label_per_user(overdue)
@@ -71,7 +62,7 @@ class FitResult:
     scores: DataFrame
 
 
-_FITS: dict[tuple, FitResult] = {}
+_FITS: dict[tuple, tuple[tuple, FitResult]] = {}
 
 
 def serial_training_data(tables: dict[str, DataFrame]) -> tuple[DataFrame, list[str]]:
@@ -95,62 +86,101 @@ def fit_and_score(data: DataFrame, names: list[str], params: B.BoostParams) -> F
     return FitResult(model, table, scores)
 
 
-def _fit_cached(spark: SparkSession, key: tuple, build) -> FitResult:
-    k = (spark.sparkContext.applicationId,) + key
+def _input_state(spark: SparkSession, folder: str) -> tuple:
+    """Names, sizes and times of the tables' files, so that a fit is used again only for the same input."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(path)
+    return tuple(sorted((f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in files))
+
+
+def _fit_cached(spark: SparkSession, folder: str, key: tuple, build) -> FitResult:
+    """The session's last fit for this key, or a new one if the tables have changed since."""
+    k = (spark.sparkContext.applicationId, folder, *key)
+    state = _input_state(spark, folder)
+    if k in _FITS and _FITS[k][0] != state:
+        _FITS.pop(k)[1].table.unpersist()
     if k not in _FITS:
         data, names, params = build()
-        _FITS[k] = fit_and_score(data, names, params)
-    return _FITS[k]
+        _FITS[k] = state, fit_and_score(data, names, params)
+    return _FITS[k][1]
 
 
-def serial_fit(spark: SparkSession, folder: str, params: B.BoostParams = QUERY_PARAMS) -> FitResult:
+def serial_fit(spark: SparkSession, folder: str, params: B.BoostParams = B.REFERENCE_PARAMS) -> FitResult:
     """One fit of the serial scoring job per session, folder and settings."""
 
     def build():
         data, names = serial_training_data(load_tables(spark, folder, P.LABELLED_SOURCES))
         return data, names, params
 
-    return _fit_cached(spark, ("serial", folder, params), build)
+    return _fit_cached(spark, folder, ("serial", params), build)
 
 
-def wide_fit(spark: SparkSession, folder: str, params: B.BoostParams = QUERY_PARAMS) -> FitResult:
+def wide_fit(spark: SparkSession, folder: str, params: B.BoostParams = B.REFERENCE_PARAMS) -> FitResult:
     def build():
         wide = build_wide(spark, f"{folder.rstrip('/')}/raw_records.parquet", run_path(spark, "wide"))
         overdue = load_tables(spark, folder, ["overdue"])["overdue"]
         data, names = wide_training_data(wide, overdue)
         return data, names, params
 
-    return _fit_cached(spark, ("wide", folder, params), build)
+    return _fit_cached(spark, folder, ("wide", params), build)
 
 
-def score_wide(wide: DataFrame, overdue: DataFrame, params: B.BoostParams = QUERY_PARAMS) -> FitResult:
+def score_wide(wide: DataFrame, overdue: DataFrame, params: B.BoostParams = B.REFERENCE_PARAMS) -> FitResult:
     """Score any wide table (e.g. one read back with ``sinks.read_wide``) against labels by userid."""
     data, names = wide_training_data(wide, overdue)
     return fit_and_score(data, names, params)
 
 
-def write_and_read_scores(spark: SparkSession, scores: DataFrame, name: str) -> DataFrame:
-    path = run_path(spark, name)
-    sinks.write_scores(scores, path)
-    return sinks.read_scores(spark, path)
+def result_path(spark: SparkSession, name: str) -> str:
+    """Where a job writes its result unless told otherwise; a rerun writes to the same place."""
+    return f"{checkpoint_root(spark)}/results/{name}"
 
 
-def report_validation(model_table: DataFrame, score_col: str = "margin") -> DataFrame:
-    """Exact AUC of the train and validation sets."""
-    return exact_auc(model_table.where(F.col("set") != "score"), ["set"], score_col)
+def write_and_read_scores(spark: SparkSession, scores: DataFrame, output: str) -> DataFrame:
+    sinks.write_scores(scores, output)
+    return sinks.read_scores(spark, output)
 
 
-def score_from_raw(spark: SparkSession, folder: str) -> DataFrame:
-    """Whole serial job: features, boosted trees, scores written as CSV and read back."""
-    fit = serial_fit(spark, folder)
-    for r in report_validation(fit.table).collect():
-        log.info("%s AUC %s", r["set"], r["auc"])
-    return write_and_read_scores(spark, fit.scores, "scores")
+def report_rounds(fit: FitResult) -> None:
+    """Log train and validation AUC after every round."""
+    for r in B.auc_by_round_report(fit.model, fit.table).orderBy("round").collect():
+        log.info("round %d: train AUC %s, validation AUC %s", r["round"], r["train_auc"], r["validation_auc"])
+
+
+def score_from_raw(
+    spark: SparkSession, folder: str, output: str | None = None, params: B.BoostParams = B.REFERENCE_PARAMS
+) -> DataFrame:
+    """Whole serial job: features, boosted trees, AUC of each round, scores written as CSV and read back."""
+    fit = serial_fit(spark, folder, params)
+    report_rounds(fit)
+    return write_and_read_scores(spark, fit.scores, output or result_path(spark, "scores"))
+
 
+def read_text_files(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The labelled sources from headerless ``train/NAME_train.txt`` and ``test/NAME_test.txt``, both splits united."""
+    tables = {}
+    for name in P.LABELLED_SOURCES:
+        splits = ("train", "test") if name in S.SPLIT_TABLES else ("train",)
+        parts = [read_csv_table(spark, f"{folder}/{s}/{name}_{s}.txt", name, s) for s in splits]
+        tables[name] = union_splits(*parts)
+    return tables
 
-def train_regularized_gbt_scores(spark: SparkSession, folder: str) -> DataFrame:
+
+def score_from_text_files(
+    spark: SparkSession, folder: str, output: str, params: B.BoostParams = B.REFERENCE_PARAMS
+) -> DataFrame:
+    """The serial job on headerless text files: AUC of each round, scores written as CSV and read back."""
+    data, names = serial_training_data(read_text_files(spark, folder))
+    fit = fit_and_score(data, names, params)
+    report_rounds(fit)
+    return write_and_read_scores(spark, fit.scores, output)
+
+
+def train_regularized_gbt_scores(
+    spark: SparkSession, folder: str, output: str | None = None, params: B.BoostParams = B.REFERENCE_PARAMS
+) -> DataFrame:
     """Regularised second-order boosting with every original setting; unlabelled users scored."""
-    return serial_fit(spark, folder).scores
+    return score_from_raw(spark, folder, output or result_path(spark, "regularized-scores"), params)
 
 
 def auc_by_round(spark: SparkSession, folder: str) -> DataFrame:
@@ -159,20 +189,21 @@ def auc_by_round(spark: SparkSession, folder: str) -> DataFrame:
     return B.auc_by_round_report(fit.model, fit.table).select("round", "train_auc", "validation_auc")
 
 
-def write_scores(spark: SparkSession, folder: str) -> DataFrame:
+def write_scores(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The serial job's scores written as the result CSV (header userid,probability), read back."""
-    return write_and_read_scores(spark, serial_fit(spark, folder).scores, "result")
+    return write_and_read_scores(spark, serial_fit(spark, folder).scores, output or result_path(spark, "result"))
 
 
-def score_from_wide(spark: SparkSession, folder: str) -> DataFrame:
+def score_from_wide(
+    spark: SparkSession, folder: str, output: str | None = None, params: B.BoostParams = B.REFERENCE_PARAMS
+) -> DataFrame:
     """Scores from the wide table built out of the raw lines."""
-    fit = wide_fit(spark, folder)
-    for r in report_validation(fit.table).collect():
-        log.info("%s AUC %s", r["set"], r["auc"])
-    return write_and_read_scores(spark, fit.scores, "wide-scores")
+    fit = wide_fit(spark, folder, params)
+    report_rounds(fit)
+    return write_and_read_scores(spark, fit.scores, output or result_path(spark, "wide-scores"))
 
 
-FIXED_ROUNDS = replace(B.SCALED_PARAMS, rounds=20, colsample_bytree=1.0)
+FIXED_ROUNDS = replace(B.REFERENCE_PARAMS, rounds=20, colsample_bytree=1.0)
 
 
 def gbt_fixed_rounds_margins(spark: SparkSession, folder: str) -> DataFrame:
@@ -221,23 +252,21 @@ def _ml_frame(tables: dict[str, DataFrame]) -> tuple[DataFrame, list[str]]:
     return out.checkpoint(eager=True), cols
 
 
-GBT_ROUNDS = 50
-
+def train_gbt_scores(
+    spark: SparkSession, folder: str, output: str | None = None, params: B.BoostParams = B.REFERENCE_PARAMS
+) -> DataFrame:
+    """Boosted trees on the one-row-per-user features, with down-weighted positives; unlabelled users scored."""
 
-def train_gbt_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """MLlib boosted trees (first-order) with down-weighted positives; unlabelled users scored.
+    def build():
+        tables = load_tables(spark, folder, P.LABELLED_SOURCES)
+        feats, levels = P.features_zeros(tables)
+        vec = P.assemble_vector(feats, S.ZEROS_NUMERIC, levels)
+        return labelled_frame(vec, tables["overdue"]), P.feature_names(S.ZEROS_NUMERIC, levels), params
 
-    Rounds are capped at ``GBT_ROUNDS``: MLlib builds each tree with several
-    jobs per level, and 1,000 depth-10 trees take far longer than a scoring run
-    should.  Leaves hold at least 20 rows (``GBTSettings.min_instances``).
-    """
-    tables = load_tables(spark, folder, P.LABELLED_SOURCES)
-    data, _ = _ml_frame(tables)
-    model = mllib.train_gbt(data.where(F.col("set") == "train"), replace(mllib.GBTSettings(), rounds=GBT_ROUNDS))
-    scored = model.transform(data).select(S.KEY, "set", "label", mllib.positive_probability())
-    for r in exact_auc(scored.where(F.col("set") == "validation"), ["set"], "probability").collect():
+    fit = _fit_cached(spark, folder, ("zeros", params), build)
+    for r in exact_auc(fit.table.where(F.col("set") == "validation"), ["set"], "margin").collect():
         log.info("validation AUC %s", r["auc"])
-    return write_and_read_scores(spark, scored.where(F.col("set") == "score").select(S.KEY, "probability"), "gbt-scores")
+    return write_and_read_scores(spark, fit.scores, output or result_path(spark, "gbt-scores"))
 
 
 _LR: dict[tuple, tuple] = {}

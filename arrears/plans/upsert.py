@@ -5,8 +5,8 @@ largest credit limit, browse row count, browse sum).  Applying a batch:
 
 1. combine each touched user's stored row with the batch's partials and
    write the merged rows to ``_staged/batch=<id>``; record the batch as staged;
-2. upsert the staged rows into the table (only the touched buckets are
-   rewritten); record the batch as done.
+2. upsert the staged rows into the table (only they are written); record the
+   batch as done.
 
 The staged rows are full per-user states computed once from the table as it
 was before the batch, so repeating step 2 after a failure gives the same
@@ -77,7 +77,8 @@ def _record(spark: SparkSession, path: str, batch_id: str, state: str) -> None:
 
 def apply_batch(spark: SparkSession, path: str, batch_id: str, bill: DataFrame, browse: DataFrame) -> bool:
     """Merge one batch into the summary table at ``path``; False if it was applied before."""
-    state = batch_states(spark, path).get(batch_id)
+    states = batch_states(spark, path)
+    state = states.get(batch_id)
     if state == "done":
         return False
     table = f"{path}/table"
@@ -93,7 +94,7 @@ def apply_batch(spark: SparkSession, path: str, batch_id: str, bill: DataFrame,
         )
         merged.write.mode("overwrite").parquet(staged)
         _record(spark, path, batch_id, "staged")
-    upsert(spark.read.schema(PARTIAL_SCHEMA).parquet(staged), table)
+    upsert(spark.read.schema(PARTIAL_SCHEMA).parquet(staged), table, sum(s == "done" for s in states.values()))
     _record(spark, path, batch_id, "done")
     return True
 

@@ -48,7 +48,7 @@ def run_upsert_stream(
     """Run a streaming aggregation to completion of the available input, upserting by userid."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        upsert(finish(batch), table)
+        upsert(finish(batch), table, batch_id)
 
     q = (
         agg.writeStream.outputMode("update")

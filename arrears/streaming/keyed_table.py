@@ -1,53 +1,68 @@
 """A Parquet table keyed by userid that accepts upserts.
 
-Rows are spread over hash buckets (``partitionBy("bucket")``).  An upsert
-rewrites only the buckets its rows fall in, with Spark's dynamic partition
-overwrite: the new content of a bucket is its old rows minus the updated keys,
-plus the updated rows.  Updates carry a key's complete state, so applying the
-same update twice leaves the table unchanged.
+Every batch of updates goes to a folder of its own, ``batch=<number>``, and
+the row of the highest batch is a user's current one.  So a batch writes only
+its own rows, and one that stops half-way harms no other: run again, it
+replaces its own folder.  Now and then the current rows are gathered into
+``upto=<number>``, which stands in for all batches up to that number once it is
+complete; the older folders are left as they are and no longer read.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-BUCKETS = 64
+#: Batches after which the current rows are gathered.
+GATHER_AFTER = 32
 
 
-def bucket_of(key: str, buckets: int = BUCKETS):
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+def _files(spark: SparkSession, path: str):
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    fs, jpath = _files(spark, path)
     return fs.exists(jpath)
 
 
-def read_keyed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The table's rows (without the bucket column); empty if it does not exist yet."""
+def _current(spark: SparkSession, path: str) -> tuple[int | None, list[int]]:
+    """The newest complete gathering, and the batches after it."""
     if not path_exists(spark, path):
+        return None, []
+    fs, jpath = _files(spark, path)
+    names = [re.fullmatch(r"(upto|batch)=(\d+)", f.getPath().getName()) for f in fs.listStatus(jpath)]
+    found = [(m[1], int(m[2])) for m in names if m]
+    complete = [n for kind, n in found if kind == "upto" and path_exists(spark, f"{path}/upto={n}/_SUCCESS")]
+    base = max(complete, default=None)
+    return base, sorted(n for kind, n in found if kind == "batch" and (base is None or n > base))
+
+
+def read_keyed(spark: SparkSession, path: str, schema: T.StructType, key: str = "userid") -> DataFrame:
+    """The current row of every user; empty if the table does not exist yet."""
+    base, batches = _current(spark, path)
+    folders = [f"{path}/upto={base}"] * (base is not None) + [f"{path}/batch={n}" for n in batches]
+    if not folders:
         return spark.createDataFrame([], schema)
-    full = T.StructType(schema.fields + [T.StructField("bucket", T.IntegerType(), True)])
-    return spark.read.schema(full).parquet(path).select(*schema.fieldNames())
+    stored = T.StructType([*schema.fields, T.StructField("_batch", T.LongType())])
+    rows = spark.read.schema(stored).parquet(*folders)
+    if not batches:
+        return rows.drop("_batch")
+    newest = F.max_by(F.struct(*schema.fieldNames()), "_batch").alias("row")
+    return rows.groupBy(F.col(key).alias("_key")).agg(newest).select("row.*")
+
 
+def upsert(updates: DataFrame, path: str, batch: int) -> None:
+    """Store the rows of batch number ``batch``, one complete row per user.
 
-def upsert(updates: DataFrame, path: str, key: str = "userid", buckets: int = BUCKETS) -> None:
-    """Replace or insert the rows of ``updates`` (one row per key) in the table at ``path``."""
+    Numbers must rise from batch to batch; a batch that is run again keeps its own.
+    """
     spark = updates.sparkSession
-    upd = updates.withColumn("bucket", bucket_of(key, buckets))
-    touched = upd.select("bucket").distinct()
-    if path_exists(spark, path):
-        old = spark.read.schema(upd.schema).parquet(path)
-        kept = old.join(F.broadcast(touched), "bucket", "left_semi").join(upd.select(key), key, "left_anti")
-        merged = kept.unionByName(upd)
-    else:
-        merged = upd
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(path)
-    )
+    updates.withColumn("_batch", F.lit(batch).cast("long")).write.mode("overwrite").parquet(f"{path}/batch={batch}")
+    if len(_current(spark, path)[1]) > GATHER_AFTER:
+        rows = read_keyed(spark, path, updates.schema)
+        rows.withColumn("_batch", F.lit(batch).cast("long")).write.mode("overwrite").parquet(f"{path}/upto={batch}")

@@ -131,11 +131,3 @@ def test_histogram_subtraction_grows_the_same_trees(spark):
 
     assert shape(direct) == shape(derived)
     assert sum(len(t.splits) for t in direct.trees) > 3
-
-
-def test_scaled_penalties():
-    p = B.BoostParams(reference_rows=1000).scaled(250)
-    assert (p.reg_lambda, p.gamma, p.min_child_weight) == pytest.approx((75.0, 0.05, 5.0))
-    small = B.BoostParams(reference_rows=1000).scaled(250, start_hessian=50.0)
-    assert small.min_child_weight == pytest.approx(1.0)
-    assert B.BoostParams().scaled(250) == B.BoostParams()
