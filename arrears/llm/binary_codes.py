@@ -74,8 +74,9 @@ def nearest_codes(queries: DataFrame, codes: DataFrame, k: int) -> DataFrame:
         )
         lookups = lookups.withColumn("value", F.col("value").bitwiseXOR(F.col("mask"))).drop("mask")
         apart = F.bit_count(F.col("l.query_code").bitwiseXOR(F.col("i.code")))
+        # Spark can't see how many rows the masks make, and would broadcast them.
         met = lookups.alias("l").join(
-            index.alias("i"),
+            index.hint("merge").alias("i"),
             (F.col("l.segment") == F.col("i.segment"))
             & (F.col("l.value") == F.col("i.value"))
             & (apart <= F.col("l.bound")),
