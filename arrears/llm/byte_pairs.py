@@ -194,7 +194,8 @@ def encoded(text: Column, ranks_file: str) -> Column:
     def encode(texts: pa.Array) -> pa.Array:
         return _encoder(ranks_file).array(texts)
 
-    return encode(text)
+    # Else Spark may run it again for every use of its result.
+    return encode.asNondeterministic()(text)
 
 
 def decoded(tokens: Column, ranks_file: str) -> Column:
