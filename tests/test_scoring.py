@@ -64,7 +64,7 @@ def test_one_shared_margin_gives_the_same_trees_as_scanning_every_round(spark):
 def test_binned_auc_is_close_to_the_exact_one(spark):
     exact = {r["feature"]: r for r in screening.feature_auc(spark, data_path("sf0.01")).collect()}
     for r in screening.binned_feature_auc(spark, data_path("sf0.01")).collect():
-        assert r["auc"] == pytest.approx(exact[r["feature"]]["auc"], abs=0.01)
+        assert r["approx_auc"] == pytest.approx(exact[r["feature"]]["auc"], abs=0.01)
 
 
 def test_a_half_written_batch_loses_no_user(spark, scratch):
