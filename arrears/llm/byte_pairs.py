@@ -15,6 +15,7 @@ import os
 from collections.abc import Iterable
 from functools import lru_cache
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
@@ -45,6 +46,10 @@ class Vocabulary:
         self.ranks, self.split = ranks, regex.compile(split)
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.longest = max(map(len, ranks))
+        self.finder = ahocorasick.Automaton()
+        for token, rank in ranks.items():
+            self.finder.add_word(token.decode("latin-1"), (rank, len(token)))
+        self.finder.make_automaton()
         self._halves: dict[int, tuple[int, int]] = {}
         self.borders: dict[int, bool] = {}
 
@@ -109,17 +114,18 @@ class Prefixes:
     def append(self, more: bytes) -> None:
         """Extend the piece.  The entries of earlier prefixes stay as they are."""
         piece, last, vocabulary = self.piece + more, self.last, self.vocabulary
-        get, longest, follows, borders = vocabulary.ranks.get, vocabulary.longest, vocabulary.follows, vocabulary.borders.get
-        for end in range(len(self.piece) + 1, len(piece) + 1):
-            for start in range(end - longest if end > longest else 0, end):
-                token = get(piece[start:end])
-                if token is None:
-                    continue
-                if not start or ((known := borders(last[start] << 32 | token)) is None and follows(last[start], token)) or known:
-                    last.append(token)
-                    break
-            else:
-                raise ValueError(f"no token ends at byte {end}")
+        follows, borders = vocabulary.follows, vocabulary.borders.get
+        wanted = len(last)
+        # At each end, the finder yields the longest token first.
+        for end, (token, size) in vocabulary.finder.iter(piece.decode("latin-1"), max(0, wanted - vocabulary.longest)):
+            if end + 1 != wanted:
+                continue
+            start = wanted - size
+            if not start or ((known := borders(last[start] << 32 | token)) is None and follows(last[start], token)) or known:
+                last.append(token)
+                wanted += 1
+        if wanted <= len(piece):
+            raise ValueError(f"no token ends at byte {wanted}")
         self.piece = piece
 
     def ids(self) -> list[int]:

@@ -1,9 +1,10 @@
 """Encoding long texts word by word.
 
 Byte-level BPE tokenizers split a text at fixed patterns before they encode it.  No
-piece of theirs reaches over a single space between two other characters; the space
-belongs to what follows.  So texts are cut there, and a worker encodes a word only
-when it doesn't remember its ids.
+piece of theirs reaches over a single space or line end between two other characters,
+nor from a letter into punctuation.  A single space belongs to what follows; a line end
+is a piece of its own.  So texts are cut there, and a worker encodes a word only when it
+doesn't remember its ids.
 """
 
 from __future__ import annotations
@@ -16,19 +17,27 @@ import numpy as np
 import pyarrow as pa
 
 _RUN = re.compile(r"\s\s")
-_CUT = re.compile(r"(?<=\S) (?=\S)")
+_CUT = re.compile(r"(?<=\S)(?: (?=\S)|(?=\n\S))")
+
+#: Punctuation that is cut off a word's end.  An apostrophe can belong to the letters after it.
+_ENDINGS = ".,;:!?&$#*|)\"-"
 
 #: Words that a worker remembers before it starts to forget those not met since.
-REMEMBERED = 250_000
+REMEMBERED = 500_000
 
 #: Characters of the texts that are cut up at a time.
 PART_CHARS = 1_000_000
 
 
 def cut(text: str) -> list[str]:
-    """The text's words; all but the first lack the space that they start with."""
+    """The text's words; all but the first lack the space that they start with, unless they start with a line end."""
     plain = not (text[:1].isspace() or text[-1:].isspace() or _RUN.search(text))
-    return text.split(" ") if plain else _CUT.split(text)
+    return text.replace("\n", " \n").split(" ") if plain else _CUT.split(text)
+
+
+def whole(word: str) -> str:
+    """A later word as it stands in its text."""
+    return word if word[0] == "\n" else " " + word
 
 
 def _parts(texts: list[str | None]) -> Iterator[list[str]]:
@@ -46,32 +55,45 @@ class TextEncoder:
     """Encodes texts into ids, as little-endian 32-bit integers.
 
     ``encode`` gets a list of separate texts and returns the ids of each.
-    ``encode_words`` does so for words, each to be read with a space before it;
-    none ends in white space.
+    ``encode_words`` does so for words as they follow each other in a text; none
+    ends in white space.
     """
 
     def __init__(
         self, encode: Callable[[list[str]], list[bytes]], encode_words: Callable[[list[str]], list[bytes]] | None = None
     ):
         self.encode = encode
-        self.encode_words = encode_words or (lambda words: encode([" " + w for w in words]))
+        self.encode_words = encode_words or encode
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
+        self.endings: dict[str, bytes] = {}
+
+    def _missing(self, words: set[str]) -> list[str]:
+        """The words not known, after taking over those known before."""
+        new = words.difference(self.known)
+        met = {w: self.older[w] for w in new if w in self.older}
+        self.known.update(met)
+        return list(new.difference(met))
 
     def _learn(self, words: set[str]) -> None:
         if len(self.known) > REMEMBERED:
-            self.known, self.older = {}, self.known
-        new = list(words.difference(self.known))
-        self.known.update((w, self.older[w]) for w in new if w in self.older)
-        new = [w for w in new if w not in self.older]
-        self.known.update(zip(new, self.encode_words(new), strict=True))
+            self.known, self.older, self.endings = {}, self.known, {}
+        new = self._missing(words)
+        stems = [w.rstrip(_ENDINGS) for w in new]
+        stems = [s if s[-1:].isalpha() else w for s, w in zip(stems, new, strict=True)]
+        endings = [w[len(s) :] for s, w in zip(stems, new, strict=True)]
+        unknown = self._missing(set(stems))
+        self.known.update(zip(unknown, self.encode_words(list(map(whole, unknown))), strict=True))
+        unknown = list(set(endings).difference(self.endings))
+        self.endings.update(zip(unknown, self.encode(unknown), strict=True))
+        self.known.update((w, self.known[s] + self.endings[e]) for w, s, e in zip(new, stems, endings, strict=True) if e)
 
     def rows(self, texts: list[str | None]) -> Iterator[bytes]:
         """The ids of each text; none for a null or empty one."""
         for part in _parts(texts):
             firsts, words, lasts = [], [], []
             for first, *later in map(cut, part):
-                lasts.append(" " + later.pop() if later and later[-1][-1:].isspace() else "")
+                lasts.append(whole(later.pop()) if later and later[-1][-1:].isspace() else "")
                 firsts.append(first)
                 words.append(later)
             self._learn(set().union(*words))

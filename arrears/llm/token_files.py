@@ -44,8 +44,8 @@ class _Words:
     def words(self, words: list[str]) -> list[bytes]:
         if not words:
             return []
-        ids = np.frombuffer(self.separate(["".join([" " + w for w in words])])[0], "<i4")
-        ends = np.cumsum([len(w.encode()) + 1 for w in words])
+        ids = np.frombuffer(self.separate(["".join(words)])[0], "<i4")
+        ends = np.cumsum([len(w.encode()) for w in words])
         places = (4 * (np.searchsorted(np.cumsum(self.lengths[ids]), ends) + 1)).tolist()
         raw = ids.tobytes()
         return [raw[i:j] for i, j in pairwise([0, *places])]
