@@ -8,7 +8,7 @@ the loss covers each assistant text in the one window where it is new.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from arrears.llm.common import running_totals
@@ -72,19 +72,17 @@ def format_chats(
     own = F.when(is_system, 0).otherwise(2 * first + (last > first).cast("long"))
     rows = rows.withColumns({"system": is_system, "own": own.cast("long"), "end": F.col("start") + F.col("tokens")})
     spans = rows.groupBy("conv", "own").agg(F.max("end").alias("span_end"))
-    following = spans.groupBy("conv").agg(F.array_sort(F.collect_list("own")).alias("spans"))
-    placed = rows.join(spans, ["conv", "own"]).join(following, "conv")
-    place = F.array_position("spans", F.col("own")).cast("int")
-    recent = F.col("span_end") - F.col("start") <= history
-    windows = (
-        F.when(F.col("system"), F.col("spans"))
-        .when(recent & (place < F.size("spans")), F.slice("spans", place, 2))
-        .otherwise(F.array("own"))
-    )
+    spans = spans.withColumn("next", F.lead("own").over(Window.partitionBy("conv").orderBy("own")))
+    # A turn near its span's end is in the next span's window too, and the system turn in every window.
+    repeats = (F.col("span_end") - F.col("start") <= history) & F.col("next").isNotNull()
+    turn = ["start", "own", "role", "text"]
+    others = rows.filter(~F.col("system")).join(spans, ["conv", "own"])
+    others = others.select("conv", F.explode(F.when(repeats, F.array("own", "next")).otherwise(F.array("own"))).alias("window"), *turn)
+    systems = rows.filter("system").join(spans.select("conv", F.col("own").alias("window")), "conv").select("conv", "window", *turn)
     piece = F.concat(F.lit(OPEN), F.replace(escape(F.col("role")), F.lit(MIDDLE), F.lit(":\\\n")), F.lit(MIDDLE))
-    held = placed.select(
+    held = others.union(systems).select(
         "conv",
-        F.explode(windows).alias("window"),
+        "window",
         "start",
         "own",
         piece.alias("marker"),
