@@ -8,18 +8,21 @@ hashed tokens, which then scores every document, also where heuristics abstain.
 
 from __future__ import annotations
 
+import sys
+import unicodedata
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF, Normalizer
-from pyspark.ml.functions import vector_to_array
+import pandas as pd
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arrears.llm.common import fraction, read_table, staged, unused, word_count
+from arrears.llm.common import fraction, read_table, staged
 
-#: The linear model is fitted on about this many documents, chosen by a hash of their text.
+#: The linear model is fitted on about this many different texts, chosen by a hash.
 TRAINING_ROWS = 20_000
 
 BUCKETS = 1 << 16
@@ -33,10 +36,6 @@ FUNCTION_WORDS = (
     "la le les et un une est du que el los en las por es"
 ).split()
 
-_SYMBOL = r"[^\p{L}\p{N}\s.,;:'\"()\-?!]"
-_REPEATED = r"(?<!\S)(\S{1,64})(?=\s+\1(?!\S))"
-_COMMON = r"(?i)(?<!\S)(?:" + "|".join(FUNCTION_WORDS) + r")(?!\S)"
-
 #: For each heuristic: the measure of a text is fine within the first range, and poor outside the second.
 RANGES = {
     "capitals": ((0, 0.5), (0, 2)),
@@ -44,39 +43,95 @@ RANGES = {
     "shouts": ((0, 0.05), (0, 0.3)),
     "repeats": ((0, 0.1), (0, 0.4)),
     "common": ((0.1, 1), (0.05, 1)),
-    "letters": ((4, 7.5), (2.5, 8.5)),
+    "letters": ((3, 6.5), (1.5, 7.5)),
 }
 
+#: Kinds of characters.  The first is none of a token, the next three make words, the others punctuation.
+SPACE, LETTER, DIGIT, CAPITAL, STOP, SHOUT, SYMBOL = range(7)
+
+_FACTOR = 0x9E3779B97F4A7C15
+
+
+@lru_cache(maxsize=1)
+def _kinds() -> np.ndarray:
+    """The kind of every code point."""
+    categories = {"Lu": CAPITAL, "L": LETTER, "M": LETTER, "N": DIGIT}
+
+    def kind(char: str) -> int:
+        category = unicodedata.category(char)
+        if char.isspace():
+            return SPACE
+        if char in "!.,;:'\"()-?":
+            return SHOUT if char == "!" else STOP
+        return categories.get(category, categories.get(category[0], SYMBOL))
 
-def with_votes(docs: DataFrame, text_col: str, column: str) -> DataFrame:
-    """Add the heuristics' votes on each text: 1 for poor, 0 for fine, -1 where one abstains.
+    return np.array([kind(chr(c)) for c in range(sys.maxunicode + 1)], np.uint8)
+
+
+class Tokens:
+    """A text's words and runs of punctuation, as hashes.
+
+    ``kinds`` counts its characters by kind.  ``words`` and ``marks`` hold the
+    tokens' hashes; ``lengths``, ``capitals`` (has nothing else), ``free`` (no
+    punctuation follows) and ``new`` (differs from the word before) describe
+    the words.
+    """
 
-    All measures but ``repeats`` are counts for each word.  Runs of one word
-    are cut to a single one before function words and letters are counted.
-    All heuristics abstain on a text without words, and the one for function
-    words on fewer than 30 words.
+    def __init__(self, text: str | None):
+        points = np.frombuffer((text or "").encode("utf-32-le"), np.uint32)
+        kinds = _kinds()[points]
+        self.kinds = np.bincount(kinds, minlength=7)
+        group = (kinds > SPACE).view(np.uint8) + (kinds > CAPITAL)
+        starts = np.flatnonzero(np.diff(group, prepend=np.uint8(9)))
+        lengths = np.diff(starts, append=len(points))
+        powers = np.cumprod(np.full(lengths.max(initial=0), _FACTOR, np.uint64))
+        place = np.arange(len(points)) - np.repeat(starts, lengths)
+        capital = (kinds == CAPITAL).astype(np.int64)
+        hashes = np.add.reduceat(points * powers[place], starts) if len(points) else powers
+        capitals = np.add.reduceat(capital, starts) if len(points) else lengths
+        word, mark = group[starts] == 1, group[starts] == 2
+        self.words, self.marks, self.lengths = hashes[word], hashes[mark], lengths[word]
+        self.capitals = (capitals[word] == self.lengths) & (self.lengths > 1)
+        self.free = np.append(group[starts[1:]], np.uint8(0))[: len(word)][word] == 0
+        self.new = np.diff(self.words, prepend=np.uint64(0)) != 0
+
+
+@lru_cache(maxsize=1)
+def _common() -> np.ndarray:
+    """The hashes of the function words, also with a capital, in ascending order."""
+    return np.sort(Tokens(" ".join(f"{w} {w.title()}" for w in FUNCTION_WORDS)).words)
+
+
+def measures(text: str | None) -> list[float]:
+    """What the heuristics look at, in the order of ``RANGES``; NaN where one abstains.
+
+    All are counts for each word: of capitals, symbols, exclamation marks,
+    words that repeat the one before, and of the others' letters and the
+    function words among them that no punctuation follows.  All heuristics abstain on a text without words, and the one for
+    function words on fewer than 30 words.
     """
-    words, once, measures = (unused(docs, n) for n in ("_words", "_once", "_measures"))
-    text = F.col(text_col)
-    measured = docs.withColumns({words: word_count(text), once: F.regexp_replace(text, _REPEATED, "")})
-
-    def for_each_word(count: Column) -> Column:
-        return count / F.when(F.col(words) > 0, F.col(words))
-
-    counts = {
-        "capitals": for_each_word(F.regexp_count(text, F.lit(r"\p{Lu}"))),
-        "symbols": for_each_word(F.regexp_count(text, F.lit(_SYMBOL))),
-        "shouts": for_each_word(F.regexp_count(text, F.lit("!"))),
-        "repeats": 1 - F.char_length(F.regexp_replace(once, r"\s+", " ")) / F.when(F.col(words) > 0, F.char_length(text)),
-        "common": F.when(F.col(words) >= 30, for_each_word(F.regexp_count(F.col(once), F.lit(_COMMON)))),
-        "letters": for_each_word(F.char_length(F.regexp_replace(once, r"\s+", " "))),
-    }
-    measured = measured.withColumn(measures, F.struct(*[c.alias(n) for n, c in counts.items()]))
-    votes = [
-        F.when(F.col(measures)[n].between(*fine), 0).when(~F.col(measures)[n].between(*bearable), 1).otherwise(-1)
-        for n, (fine, bearable) in RANGES.items()
-    ]
-    return measured.withColumn(column, F.array(*votes)).drop(words, once, measures)
+    found = Tokens(text)
+    words = len(found.words)
+    if not words:
+        return [np.nan] * len(RANGES)
+    others = found.words[found.new & found.free]
+    common = (_common().take(np.searchsorted(_common(), others), mode="clip") == others).sum() if words >= 30 else np.nan
+    counts = [*found.kinds[[CAPITAL, SYMBOL, SHOUT]], words - found.new.sum(), common, found.lengths[found.new].sum()]
+    return [n / words for n in counts]
+
+
+def votes(text: Column) -> Column:
+    """The heuristics' votes on each text: 1 for poor, 0 for fine, -1 where one abstains."""
+    fine, bearable = np.array(list(RANGES.values()), float).transpose(1, 2, 0)
+
+    @F.pandas_udf("array<int>")
+    def vote(texts: pd.Series) -> pd.Series:
+        found = np.array([measures(t) for t in texts]).reshape(-1, len(RANGES))
+        poor = (found < bearable[0]) | (found > bearable[1])
+        good = (found >= fine[0]) & (found <= fine[1])
+        return pd.Series(list(np.select([good, poor], [0, 1], -1)), dtype=object)
+
+    return vote(text)
 
 
 @dataclass(frozen=True)
@@ -112,42 +167,52 @@ def fit_label_model(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100)
     return model
 
 
-def features(docs: DataFrame, text_col: str, column: str) -> DataFrame:
-    """Add hashed token counts, scaled to length 1.
+def hashed_tokens(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """Hashed buckets of a text's words and punctuation in ascending order, with counts scaled to length 1.
 
-    Marks stand for repeated words and for words in capitals, and runs of
-    punctuation are tokens of their own.
+    Words in capitals share one bucket, and words that repeat the one before another.
     """
-    tokens, counts = unused(docs, "_tokens"), unused(docs, "_counts")
-    text = F.regexp_replace(F.coalesce(F.col(text_col), F.lit("")), _REPEATED, "\u0001repeated")
-    text = F.regexp_replace(text, r"\b\p{Lu}{2,}\b", "\u0001capitals")
-    text = F.regexp_replace(text, r"([^\p{L}\p{N}\s\x01]+)", " $1 ")
-    split = docs.withColumn(tokens, F.split(text, r"\s+"))
-    counted = HashingTF(numFeatures=BUCKETS, inputCol=tokens, outputCol=counts).transform(split).drop(tokens)
-    return Normalizer(inputCol=counts, outputCol=column).transform(counted).drop(counts)
+    found = Tokens(text)
+    capitals, repeated = found.capitals & found.new, ~found.new
+    hashes = np.concatenate([found.words[~capitals & ~repeated], found.marks])
+    buckets = (hashes * np.uint64(_FACTOR) >> np.uint64(48)).astype(np.int64) % (BUCKETS - 2)
+    shared = np.repeat([BUCKETS - 2, BUCKETS - 1], [capitals.sum(), repeated.sum()])
+    buckets, counts = np.unique(np.concatenate([buckets, shared]), return_counts=True)
+    return buckets, counts / max(1.0, np.linalg.norm(counts))
 
 
 @dataclass(frozen=True)
 class QualityModel:
+    """The label model, and the linear scorer trained on its labels."""
+
     labels: LabelModel
-    scorer: LogisticRegressionModel
+    weights: np.ndarray
+    intercept: float
+
+    def poor(self, text: Column) -> Column:
+        """The probability that each text is poor; 0 for one of white space alone."""
+        weights, intercept = self.weights, self.intercept
+
+        def chance(text: str | None) -> float:
+            buckets, counts = hashed_tokens(text)
+            return 1 / (1 + np.exp(-intercept - weights[buckets] @ counts)) if len(buckets) else 0.0
+
+        @F.pandas_udf("double")
+        def score(texts: pd.Series) -> pd.Series:
+            return pd.Series([chance(t) for t in texts], dtype="float64")
 
-    def score(self, docs: DataFrame, text_col: str = "text", column: str = "poor") -> DataFrame:
-        """Add the probability that each document is poor, replacing a column of that name."""
-        hashed, raw, chance = (unused(docs, n) for n in ("_features", "_raw", "_chance"))
-        scorer = self.scorer.copy().setFeaturesCol(hashed).setRawPredictionCol(raw).setProbabilityCol(chance)
-        scored = scorer.setPredictionCol("").transform(features(docs, text_col, hashed))
-        return scored.withColumn(column, vector_to_array(chance)[1]).drop(hashed, raw, chance)
+        return score.asNondeterministic()(text)  # else Spark may run it again for every use of its result
 
 
 def fit(docs: DataFrame, text_col: str = "text", training_rows: int = TRAINING_ROWS) -> QualityModel | None:
     """Fit both models; None for a table without rows.
 
     The label model counts the votes on all documents.  There are at most
-    3 to the power of 6 vote patterns, however many documents.
+    3 to the power of 6 vote patterns, however many documents.  Copies of a
+    text are one training row.
     """
     text = docs.select(F.col(text_col).alias("text"))
-    counted = with_votes(text, "text", "votes").groupBy("votes").count().collect()
+    counted = text.select(votes(F.col("text")).alias("votes")).groupBy("votes").count().collect()
     if not counted:
         return None
     patterns = np.array([r["votes"] for r in counted])
@@ -155,14 +220,15 @@ def fit(docs: DataFrame, text_col: str = "text", training_rows: int = TRAINING_R
     labels = fit_label_model(patterns, counts)
     poor = {"".join(map(str, p)): float(x) for p, x in zip(patterns.tolist(), labels.poor(patterns), strict=True)}
     known = F.create_map(*[F.lit(x) for pair in poor.items() for x in pair])
-    sample = text.filter(fraction(F.col("text"), F.lit("sample")) < training_rows / counts.sum())
-    voted = with_votes(sample, "text", "votes")
-    labelled = features(voted, "text", "features").select("features", known[F.concat_ws("", "votes")].alias("chance"))
-    labelled = staged(labelled, "training")
+    sample = text.filter(fraction(F.col("text"), F.lit("sample")) < training_rows / counts.sum()).distinct()
+    vector = F.udf(lambda t: Vectors.sparse(BUCKETS, *hashed_tokens(t)), VectorUDT())
+    labelled = sample.select(vector("text").alias("features"), votes(F.col("text")).alias("votes"))
+    labelled = staged(labelled.select("features", known[F.concat_ws("", "votes")].alias("chance")), "training")
     both = F.array(F.struct(F.lit(1.0).alias("label"), F.col("chance").alias("weight")),
                    F.struct(F.lit(0.0).alias("label"), (1 - F.col("chance")).alias("weight")))
     trainer = LogisticRegression(weightCol="weight", regParam=0.1, maxIter=40)
-    return QualityModel(labels, trainer.fit(labelled.select("features", F.inline(both))))
+    scorer = trainer.fit(labelled.select("features", F.inline(both)))
+    return QualityModel(labels, scorer.coefficients.toArray(), scorer.intercept)
 
 
 def classify(docs: DataFrame, text_col: str = "text", model: QualityModel | None = None) -> DataFrame:
@@ -172,12 +238,8 @@ def classify(docs: DataFrame, text_col: str = "text", model: QualityModel | None
     columns are kept; those named ``poor`` or ``keep`` are replaced.
     """
     model = model or fit(docs, text_col)
-    if model is None:
-        return docs.withColumn("poor", F.lit(0.0)).withColumn("keep", F.lit(True))
-    empty = F.coalesce(word_count(F.col(text_col)), F.lit(0)) == 0
-    scored = model.score(docs, text_col)
-    scored = scored.withColumn("poor", F.when(empty, 0.0).otherwise(F.col("poor")))
-    return scored.withColumn("keep", F.col("poor") <= REJECTED)
+    poor = F.lit(0.0) if model is None else model.poor(F.col(text_col))
+    return docs.withColumn("poor", poor).withColumn("keep", F.col("poor") <= REJECTED)
 
 
 def classify_documents(spark: SparkSession, folder: str) -> DataFrame:
