@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from arrears.llm.common import running_totals
+from arrears.llm.common import running_totals, staged
 
 #: A turn is written as OPEN role MIDDLE text CLOSE.
 OPEN, MIDDLE, CLOSE = "### ", ":\n", "</turn>\n"
@@ -62,6 +62,7 @@ def format_chats(
         (estimated_tokens(text) if tokens is None else tokens).cast("long").alias("tokens"),
     )
     rows = running_totals(rows, "conv", "block", ["turn", "role", "text"], F.col("tokens"), "start").drop("block", "turn")
+    rows = staged(rows, "turns")  # the steps below read the sums several times, but the texts once
     is_system = (F.col("start") == 0) & (F.col("role") == "system")
     heads = rows.filter(is_system).select("conv", F.col("tokens").alias("head"))
     rows = rows.join(heads, "conv", "left").withColumn("head", F.coalesce("head", F.lit(0)))
@@ -138,8 +139,8 @@ def chat_digests(turns: DataFrame) -> DataFrame:
     for each turn), loss_chars, loss_sha256 (of the texts to learn),
     formatted_chars.
     """
-    windows = format_chats(turns)
-    found = read_turns(F.col("text"))
+    windows = format_chats(turns).withColumn("turns", read_turns(F.col("text")))
+    found = F.col("turns")
     new = F.slice(found, F.col("repeated") + 1, F.greatest(F.size(found) - F.col("repeated"), F.lit(0)))
     learned = F.transform("loss", lambda s: unescape(F.substring(F.col("text"), s["start"] + 1, s["chars"])))
     read = windows.select(
