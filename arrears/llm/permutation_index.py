@@ -4,7 +4,8 @@ A vector is represented by the order in which its nearest pivots follow each oth
 Each pivot has an inverted file with the place that it takes in the order of every
 vector.  A query reads the files of its own nearest pivots, adds up how far their
 places are apart (Spearman's footrule), and compares exactly only with the vectors
-whose sums are smallest.
+whose sums are smallest.  Equal vectors are held once, with their smallest ids, so that
+copies take no places from other neighbours.
 
 The index is cut into blocks of vectors with their own inverted files, and queries
 into blocks as well.  A task works on one block of each, so memory stays bounded.
@@ -27,8 +28,8 @@ class Settings:
     """``pivots`` is the size of the sample that the index is fitted on.
 
     ``order`` is how many nearest pivots represent a vector, and ``compared``
-    the share of each block that is compared exactly, 20 for each wanted
-    neighbour at least.
+    the share of each block's distinct vectors that is compared exactly, 20
+    for each wanted neighbour at least.
     """
 
     pivots: int = 96
@@ -48,10 +49,21 @@ def _nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, order: int) -> np.n
     return np.argsort(-(vectors @ pivots.T), axis=1, kind="stable")[:, :order]
 
 
+def _distinct(vectors: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Each distinct vector once, the ``k`` smallest ids of all in turn, and where each vector's ids start and how many it has."""
+    held, own = np.unique(vectors, axis=0, return_inverse=True)
+    pairs = np.unique(np.rec.fromarrays([own.ravel(), ids], names="own,id"))
+    place = np.arange(len(pairs)) - np.searchsorted(pairs["own"], pairs["own"])
+    pairs = pairs[place < k]
+    counts = np.bincount(pairs["own"], minlength=len(held))
+    return held, pairs["id"], np.cumsum(counts) - counts, counts
+
+
 def search_block(
     queries: np.ndarray, vectors: np.ndarray, ids: np.ndarray, pivots: np.ndarray, largest: float, k: int, settings: Settings
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The ``k`` best vectors of a block for each query, and all that tie with the last: query row, id, score."""
+    """The ``k`` best rows of a block for each query, and others that may tie with the last: query row, id, score."""
+    vectors, ids, starts, counts = _distinct(vectors, ids, k)
     order = min(settings.order, len(pivots))
     lifted = _lifted(pivots, largest)
     files = np.full((len(pivots), len(vectors)), order, np.int16)
@@ -63,12 +75,20 @@ def search_block(
     for i, own in enumerate(_nearest_pivots(np.column_stack([queries, np.zeros(len(queries))]), lifted, order)):
         footrule = np.abs(files[own] - places).sum(0, dtype=np.int32)
         near = np.argpartition(footrule, wanted - 1)[:wanted]
-        products = vectors[near] @ queries[i]
+        # Unlike a matrix product, this rounds equal vectors equally in every block, so their ids decide.
+        products = (vectors[near] * queries[i]).sum(1)
         best = products >= (np.partition(products, -k)[-k] if len(products) > k else -np.inf)
         rows.append(np.full(best.sum(), i))
-        found.append(ids[near[best]])
+        found.append(near[best])
         scores.append(products[best])
-    return np.concatenate(rows), np.concatenate(found), np.concatenate(scores)
+    found = np.concatenate(found)
+    copies = counts[found]
+    place = np.arange(copies.sum()) - np.repeat(np.cumsum(copies) - copies, copies)
+    return (
+        np.repeat(np.concatenate(rows), copies),
+        ids[np.repeat(starts[found], copies) + place],
+        np.repeat(np.concatenate(scores), copies),
+    )
 
 
 def _usable(table: DataFrame, id_col: str, vector_col: str) -> DataFrame:
@@ -78,6 +98,14 @@ def _usable(table: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     return rows.withColumn("norm", norm).filter("norm > 0 AND norm < double('infinity')")
 
 
+def _pivots(vectors: DataFrame, number: int) -> list[list[float]]:
+    """Distinct vectors, drawn by their hashes."""
+    hashed = vectors.select("vector", F.xxhash64("vector").alias("hash"))
+    drawn = [r["hash"] for r in hashed.select("hash").distinct().orderBy("hash").limit(number).collect()]
+    sample = hashed.filter(F.col("hash") <= max(drawn, default=0)).groupBy("hash").agg(F.min("vector").alias("vector"))
+    return [r["vector"] for r in sample.orderBy("hash").collect()]
+
+
 def nearest(
     queries: DataFrame, vectors: DataFrame, k: int, id_col: str, vector_col: str, settings: Settings | None = None
 ) -> DataFrame:
@@ -86,8 +114,9 @@ def nearest(
     Equal scores are ranked by the smaller id.  A query's own row, known by its
     id, is no answer; a query with fewer candidates gets all that were found.
     Vectors that are null, zero, or hold null or non-finite components take no
-    part, nor do those that aren't as long as most.  Other columns aren't read.
-    The index is fitted on ``settings.pivots`` vectors and holds all.
+    part, nor do those that aren't as long as most.  A row that repeats both an
+    id and its vector counts once.  Other columns aren't read.  The index is
+    fitted on ``settings.pivots`` distinct vectors and holds all.
     """
     settings = settings or Settings()
     all_vectors, asked = _usable(vectors, id_col, vector_col), _usable(queries, id_col, vector_col)
@@ -96,8 +125,8 @@ def nearest(
         width = 0
     all_vectors, asked = (t.filter(F.size("vector") == width) for t in (all_vectors, asked))
     largest, rows = all_vectors.agg(F.max("norm"), F.count("*")).first()
-    sample = all_vectors.orderBy(F.xxhash64("id"), "id").limit(settings.pivots).collect()
-    pivots = np.array([r["vector"] for r in sample]).reshape(len(sample), width)
+    sample = _pivots(all_vectors, settings.pivots)
+    pivots = np.array(sample).reshape(len(sample), width)
     blocks, query_blocks = 1 + rows // settings.block, 1 + asked.count() // settings.query_block
 
     def dealt(table: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:

@@ -83,6 +83,27 @@ def test_recall_over_all_embeddings(spark, scale):
     assert hits >= 0.9 * sum(map(len, wanted.values()))
 
 
+def test_many_copies_hide_no_neighbours(spark):
+    rng = np.random.default_rng(3)
+    vectors = rng.normal(size=(9_000, 16))
+    vectors[rng.permutation(9_000)[:3_000]] = vectors[0]
+    vectors[20] = vectors[0] + 0.01
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    table = spark.createDataFrame(rows, "id long, v array<double>")
+    asked = [0, 20] + [i for i in range(21, 9_000, 450)]
+    found = _ranked(nearest(table.filter(F.col("id").isin(asked)), table, 20, "id", "v").collect(), "id", "score")
+    copies = np.flatnonzero((vectors == vectors[0]).all(1))
+    hits = 0
+    for q in asked:
+        scores = (vectors * vectors[q]).sum(1)
+        wanted = [i for i in np.lexsort((np.arange(9_000), -scores)) if i != q][:20]
+        answers = [i for i, _ in found[q]]
+        met = [i for i in answers if i in copies]
+        assert met == [i for i in copies if i != q][: len(met)]
+        hits += len(set(answers) & set(wanted))
+    assert hits >= 0.9 * 20 * len(asked)
+
+
 def test_vectors_that_take_no_part(spark):
     good = [(i, [float(i), 1.0]) for i in range(1, 6)]
     odd = [(10, None), (11, []), (12, [0.0, 0.0]), (13, [None, 1.0]), (14, [math.nan, 1.0]), (15, [math.inf, 1.0]), (16, [1.0])]
