@@ -34,7 +34,7 @@ class Settings:
 
     pivots: int = 96
     order: int = 96
-    compared: float = 0.1
+    compared: float = 0.4
     block: int = 5_000
     query_block: int = 5_000
 

@@ -104,6 +104,21 @@ def test_many_copies_hide_no_neighbours(spark):
     assert hits >= 0.9 * 20 * len(asked)
 
 
+def test_recall_over_several_full_blocks(spark):
+    rng = np.random.default_rng(4)
+    vectors = rng.normal(size=(14_000, 64))
+    vectors[:1_400] = vectors[0] + 0.1 * rng.normal(size=(1_400, 64))
+    vectors = rng.permutation(vectors / np.linalg.norm(vectors, axis=1, keepdims=True))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "id long, v array<double>")
+    found = _ranked(nearest(table.filter("id % 70 = 0"), table, 20, "id", "v").collect(), "id")
+    assert len(found) == 200
+    hits = 0
+    for q, answers in found.items():
+        wanted = [i for i in np.argsort(-(vectors @ vectors[q])) if i != q][:20]
+        hits += len({i for i, in answers} & set(wanted))
+    assert hits >= 0.9 * 20 * len(found)
+
+
 def test_vectors_that_take_no_part(spark):
     good = [(i, [float(i), 1.0]) for i in range(1, 6)]
     odd = [(10, None), (11, []), (12, [0.0, 0.0]), (13, [None, 1.0]), (14, [math.nan, 1.0]), (15, [math.inf, 1.0]), (16, [1.0])]
