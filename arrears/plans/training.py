@@ -217,17 +217,17 @@ def gbt_fixed_rounds_margins(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def regularized_gbt_stump(spark: SparkSession, folder: str) -> DataFrame:
-    """The exact first split of regularised boosting on all labelled users."""
+    """The first split that counts in regularised boosting on all labelled users, and its round."""
     tables = load_tables(spark, folder, P.LABELLED_SOURCES)
     feats, levels = P.features_zeros(tables)
-    vec = P.assemble_vector(feats, S.NULLS_NUMERIC, levels)
+    vec = P.assemble_vector(feats, S.ZEROS_NUMERIC, levels)
     labels = label_per_user(tables["overdue"])
     rows = vec.join(labels, S.KEY, "inner").select(
         "features", "label", P.class_weight("label", POSITIVE_WEIGHT).alias("weight")
     )
     p = B.REFERENCE_PARAMS
     return first_split(
-        rows, P.feature_names(S.NULLS_NUMERIC, levels), p.reg_lambda, p.gamma, p.min_child_weight, p.eta
+        rows, P.feature_names(S.ZEROS_NUMERIC, levels), p.reg_lambda, p.gamma, p.min_child_weight, p.eta, rounds=p.rounds
     )
 
 

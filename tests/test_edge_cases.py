@@ -1,5 +1,7 @@
 """Edge cases of parsing, merging and evaluation (all input rows are made up for the tests)."""
 
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -113,6 +115,40 @@ def test_one_stump(spark):
     assert (r.left_weight, r.right_weight) == pytest.approx((-0.066667, 0.1), abs=1e-6)
 
 
+def test_stump_of_a_later_round(spark):
+    # Few positives: the shared margin must fall before a split counts.
+    data = [(float(i % 4), None if i % 7 == 0 else float(i % 5), int(i * i % 11 < (2 if i % 4 == 3 else 1))) for i in range(400)]
+    rows = spark.createDataFrame([([a, b], y, 1.0) for a, b, y in data], "features array<double>, label int, weight double")
+
+    def plain(lam, gamma, child, eta):
+        m = 0.0
+        for r in range(1, 1001):
+            p = 1 / (1 + math.exp(-m))
+            g, h = [p - y for *_, y in data], p * (1 - p)
+            G, H = sum(g), h * len(data)
+            found = []
+            for f in (0, 1):
+                for t in sorted({d[f] for d in data if d[f] is not None})[:-1]:
+                    for nulls_left in (True, False):
+                        left = [x for x, d in zip(g, data) if (nulls_left if d[f] is None else d[f] <= t)]
+                        GL, HL = sum(left), h * len(left)
+                        gain = GL**2 / (HL + lam) + (G - GL) ** 2 / (H - HL + lam) - G**2 / (H + lam)
+                        if HL >= child and H - HL >= child and gain > gamma:
+                            found.append((r, "ab"[f], t, nulls_left, gain, -eta * GL / (HL + lam), -eta * (G - GL) / (H - HL + lam)))
+            if found:
+                top = max(x[4] for x in found)
+                return next(x for x in found if x[4] >= top * (1 - 1e-9))
+            m -= eta * G / (H + lam)
+
+    wanted = plain(300.0, 0.2, 5.0, 0.1)
+    assert wanted[0] > 1
+    (got,) = first_split(rows, ["a", "b"]).collect()
+    assert tuple(got)[:4] == wanted[:4]
+    assert tuple(got)[4:] == pytest.approx(wanted[4:])
+    assert first_split(rows, ["a", "b"], rounds=wanted[0] - 1).count() == 0
+    assert first_split(rows.limit(0), ["a", "b"]).count() == 0
+
+
 def test_salted_join_equals_plain_join(spark):
     from arrears.operators.join import salted_join
 
