@@ -203,7 +203,7 @@ def score_from_wide(
     return write_and_read_scores(spark, fit.scores, output or result_path(spark, "wide-scores"))
 
 
-FIXED_ROUNDS = replace(B.REFERENCE_PARAMS, rounds=20, colsample_bytree=1.0)
+FIXED_ROUNDS = replace(B.REFERENCE_PARAMS, colsample_bytree=1.0)
 
 
 def gbt_fixed_rounds_margins(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,6 +13,8 @@ from arrears.models import boosting as B
 from arrears.models.metrics import binned_auc, exact_auc
 from arrears.models.split import holdout_set
 from arrears.operators.sketches import heavy_hitters
+from arrears.plans.training import FIXED_ROUNDS, regularized_gbt_stump
+from tests.conftest import data_path
 
 
 def brute_auc(pairs):
@@ -131,3 +133,8 @@ def test_histogram_subtraction_grows_the_same_trees(spark):
 
     assert shape(direct) == shape(derived)
     assert sum(len(t.splits) for t in direct.trees) > 3
+
+
+def test_fixed_rounds_reach_the_first_split(spark):
+    (first,) = regularized_gbt_stump(spark, data_path("sf0.1")).collect()
+    assert 1 < first["round"] <= FIXED_ROUNDS.rounds
