@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from arrears.llm import byte_pairs, mixing, simhash, weak_labels
-from arrears.llm.common import read_table, word_count
+from arrears.llm.common import read_table, unused, word_count
 from arrears.session import run_path
 
 
@@ -18,10 +18,21 @@ def drop_poor(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    groups = simhash.near_duplicates(docs)
-    first = groups.filter("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """Keep one document of each group of near copies: that with the smallest id.
+
+    One without an id is kept only if its whole group has none.  Of rows that
+    repeat an id in a group, one is kept.
+    """
+    key, copy = unused(docs, "_key"), unused(docs, "_copy")
+    no_id = F.col("doc_id").isNull()
+    row = F.struct(no_id.alias("no_id"), F.coalesce("doc_id", F.lit(0)).alias("id"), F.xxhash64("text").alias("text"))
+    keyed = docs.withColumn(key, row)
+    groups = simhash.near_duplicates(keyed, key)
+    first = groups.filter(F.col(key) == F.col("component_id")).select(key).distinct()
+    # Rows with equal keys are copies of each other.
+    copies = Window.partitionBy(key).orderBy(*[c for c in docs.columns if c != "text"])
+    kept = keyed.join(first, key, "left_semi").withColumn(copy, F.row_number().over(copies))
+    return kept.filter(F.col(copy) == 1).select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -1,6 +1,7 @@
 import pytest
 import xxhash
 
+import corpus_pipeline
 from arrears.llm.components import components
 from arrears.llm.simhash import near_duplicate_documents, near_duplicates, simhash
 from tests.conftest import data_path
@@ -63,3 +64,11 @@ def test_components_of_a_long_chain_a_star_and_loops(spark):
     found = {r["node"]: r["root"] for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert found == {i: 0 for i in range(61)} | {i: 100 for i in range(100, 161)}
     assert components(spark.createDataFrame([], "a long, b long")).count() == 0
+
+
+def test_one_of_each_group_is_kept_without_ids_or_with_repeated_ones(spark):
+    a, b, c, d = (" ".join(f"{x}{i}" for i in range(40)) for x in "abcd")
+    rows = [(None, a), (None, a), (None, b), (5, b), (3, b), (3, b), (7, c), (7, c), (7, d), (8, None), (None, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(None, a), (3, b), (7, c), (7, d), (8, None)], key=str)
