@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from arrears.llm.common import fraction, read_table, staged, unused, word_count
 
-#: The linear model is fitted on about this many documents, chosen by a hash of their text.
+#: The linear model is fitted on about this many distinct texts, chosen by their hashes.
 TRAINING_ROWS = 20_000
 
 BUCKETS = 1 << 16
@@ -144,18 +144,22 @@ def fit(docs: DataFrame, text_col: str = "text", training_rows: int = TRAINING_R
     """Fit both models; None for a table without rows.
 
     The label model counts the votes on all documents.  There are at most
-    3 to the power of 6 vote patterns, however many documents.
+    3 to the power of 6 vote patterns, however many documents.  The scorer is
+    fitted on about ``training_rows`` distinct texts, each of which counts once
+    however many copies it has.
     """
     text = docs.select(F.col(text_col).alias("text"))
-    counted = with_votes(text, "text", "votes").groupBy("votes").count().collect()
+    voted = with_votes(text, "text", "votes").groupBy("votes")
+    counted = voted.agg(F.count("*").alias("rows"), F.approx_count_distinct("text").alias("texts")).collect()
     if not counted:
         return None
     patterns = np.array([r["votes"] for r in counted])
-    counts = np.array([r["count"] for r in counted], float)
+    counts = np.array([r["rows"] for r in counted], float)
     labels = fit_label_model(patterns, counts)
     poor = {"".join(map(str, p)): float(x) for p, x in zip(patterns.tolist(), labels.poor(patterns), strict=True)}
     known = F.create_map(*[F.lit(x) for pair in poor.items() for x in pair])
-    sample = text.filter(fraction(F.col("text"), F.lit("sample")) < training_rows / counts.sum())
+    texts = max(1, sum(r["texts"] for r in counted))  # copies have equal votes, so none is counted twice
+    sample = text.filter(fraction(F.col("text"), F.lit("sample")) < training_rows / texts).distinct()
     voted = with_votes(sample, "text", "votes")
     labelled = features(voted, "text", "features").select("features", known[F.concat_ws("", "votes")].alias("chance"))
     labelled = staged(labelled, "training")

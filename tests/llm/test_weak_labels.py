@@ -1,5 +1,8 @@
 import numpy as np
+from pyspark.sql import functions as F
 
+from arrears.llm import weak_labels
+from arrears.llm.common import fraction
 from arrears.llm.weak_labels import REJECTED, classify, classify_documents, fit_label_model
 from tests.conftest import data_path
 
@@ -35,3 +38,18 @@ def test_odd_tables(spark):
     assert all(0 <= r["poor"] <= 1 and r["keep"] == (r["poor"] <= REJECTED) for r in found)
     assert all(r["keep"] for r in found if not (r["text"] or "").strip())
     assert classify(docs.limit(0)).columns == ["text", "poor", "keep"]
+
+
+def test_copies_do_not_fill_the_training_sample(spark, monkeypatch):
+    texts = spark.range(3_000).select(F.concat(F.lit("text number "), "id").alias("text"))
+    drawn = texts.filter(fraction(F.col("text"), F.lit("sample")) < 0.01).limit(1)
+    docs = texts.union(drawn.crossJoin(spark.range(1_500)).select("text"))
+    sizes = []
+
+    def counted(df, name, write=weak_labels.staged):
+        sizes.append(df.count())
+        return write(df, name)
+
+    monkeypatch.setattr(weak_labels, "staged", counted)
+    weak_labels.fit(docs, training_rows=300)
+    assert 200 < sizes[0] < 400
