@@ -48,13 +48,14 @@ def format_chats(
     the text's bytes).  A chat's first turn is its system turn if its role is
     ``system``.
 
-    Null roles and texts count as empty.  Null turns come last; repeated rows
+    Turns without a ``conv_id`` form one chat, whose ``conv_id`` is null.  Null
+    roles and texts count as empty.  Null turns come last; repeated rows
     stay repeated turns.  Windows of a chat are numbered upwards, with gaps.
     Other columns aren't read.
     """
     text, role = F.coalesce("text", F.lit("")), F.coalesce("role", F.lit(""))
     rows = turns.select(
-        F.col("conv_id").alias("conv"),
+        F.struct("conv_id").alias("conv"),  # never null itself, so joins find the chat without an id too
         F.coalesce(F.floor(F.col("turn") / TURNS_PER_BLOCK), F.lit(2**62)).cast("long").alias("block"),
         "turn",
         role.alias("role"),
@@ -112,7 +113,7 @@ def _written(held: DataFrame) -> DataFrame:
         return F.struct((done["at"] + F.char_length(t["text"])).alias("at"), loss.alias("loss"))
 
     return grouped.select(
-        F.col("conv").alias("conv_id"),
+        F.col("conv.conv_id"),
         "window",
         F.array_join(F.col("turns.text"), "").alias("text"),
         F.size(F.filter("turns", lambda t: t["repeated"])).alias("repeated"),

@@ -77,3 +77,13 @@ def test_windows_keep_the_budget_the_system_turn_and_masked_history(spark):
 def test_no_python_runs(spark):
     plan = chat_digests(spark.read.parquet(data_path("sf0.001/conversations.parquet")))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Arrow" not in plan and "Pandas" not in plan
+
+
+def test_turns_without_a_conversation_form_one_chat(spark):
+    # All turns are made up for the test.
+    rows = [(None, 0, "system", "be brief")] + [(None, i, ("assistant", "user")[i % 2], f"text {i} " * 200) for i in range(1, 20)]
+    rows += [(1, 0, "user", "hi"), (1, 1, "assistant", "hello")]
+    turns = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
+    assert format_chats(turns).filter("conv_id IS NULL").count() > 1
+    found = {r[0]: tuple(r)[1:5] for r in chat_digests(turns).collect()}
+    assert found == plain_digests(rows)
