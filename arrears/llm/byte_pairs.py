@@ -13,7 +13,7 @@ import base64
 import hashlib
 import os
 from collections.abc import Iterable
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import ahocorasick
 import numpy as np
@@ -46,13 +46,18 @@ class Vocabulary:
         self.ranks, self.split = ranks, regex.compile(split)
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.longest = max(map(len, ranks))
-        self.finder = ahocorasick.Automaton()
-        for token, rank in ranks.items():
-            self.finder.add_word(token.decode("latin-1"), (rank, len(token)))
-        self.finder.make_automaton()
         self._halves: dict[int, tuple[int, int]] = {}
         self.borders: dict[int, bool] = {}
 
+    @cached_property
+    def finder(self) -> ahocorasick.Automaton:
+        """Finds all tokens in a text of one character for each byte."""
+        finder = ahocorasick.Automaton()
+        for token, rank in self.ranks.items():
+            finder.add_word(token.decode("latin-1"), (rank, len(token)))
+        finder.make_automaton()
+        return finder
+
     def halves(self, token: int) -> tuple[int, int]:
         """The two tokens whose merge makes this one."""
         if token not in self._halves:
@@ -188,7 +193,8 @@ def vocabulary(ranks_file: str) -> Vocabulary:
 
 
 @lru_cache(maxsize=2)
-def _encoder(ranks_file: str) -> TextEncoder:
+def text_encoder(ranks_file: str) -> TextEncoder:
+    """This worker's encoder for a file of ranks."""
     encode = vocabulary(ranks_file).encode
     return TextEncoder(lambda texts: [np.array(encode(t), "<i4").tobytes() for t in texts])
 
@@ -198,7 +204,7 @@ def encoded(text: Column, ranks_file: str) -> Column:
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        return _encoder(ranks_file).array(texts)
+        return text_encoder(ranks_file).array(texts)
 
     # Else Spark may run it again for every use of its result.
     return encode.asNondeterministic()(text)

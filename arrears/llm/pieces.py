@@ -15,98 +15,109 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-_RUN = re.compile(r"\s\s")
-_CUT = re.compile(r"(?<=\S)(?: (?=\S)|(?=\n\S))")
+_SPACE = r"[\t-\r\x1c-\x20\x{85}\p{Z}]"
+_ROUGH = f"^{_SPACE}|{_SPACE}$|{_SPACE}{_SPACE}|\\x00"
+_CUT = re.compile(r"(?<=\S)(?= \S|\n\S)")
 
-#: Punctuation that is cut off a word's end.  An apostrophe can belong to the letters after it.
-_ENDINGS = ".,;:!?&$#*|)\"-"
+#: A letter and the punctuation after it.  An apostrophe can belong to the letters that follow.
+_ENDING = r"""(\p{L})([.,;:!?&$#*|)"-])"""
 
-#: Words that a worker remembers before it starts to forget those not met since.
+#: Words that a worker remembers before it forgets those not met for longest.
 REMEMBERED = 250_000
 
-#: Characters of the texts that are cut up at a time.
-PART_CHARS = 1_000_000
+#: Bytes of the texts that are cut up at a time.
+PART_BYTES = 2_000_000
 
 
-def cut(text: str) -> list[str]:
-    """The text's words; all but the first lack the space that they start with, unless they start with a line end."""
-    plain = not (text[:1].isspace() or text[-1:].isspace() or _RUN.search(text))
-    return text.replace("\n", " \n").split(" ") if plain else _CUT.split(text)
+def gathered(values: np.ndarray, ends: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The given rows of a table of lists in turn, and where each of them ends; ``ends`` are those of the table's lists."""
+    sizes = np.diff(ends, prepend=0)[rows]
+    new_ends = np.cumsum(sizes)
+    places = np.repeat(ends[rows] - new_ends, sizes) + np.arange(new_ends[-1] if len(rows) else 0)
+    return values[places], new_ends
 
 
-def whole(word: str) -> str:
-    """A later word as it stands in its text."""
-    return word if word[0] == "\n" else " " + word
-
-
-def _parts(texts: list[str | None]) -> Iterator[list[str]]:
-    part, chars = [], 0
-    for text in texts:
-        part.append(text or "")
-        chars += len(part[-1])
-        if chars >= PART_CHARS:
-            yield part
-            part, chars = [], 0
-    yield part
+def _parts(texts: pa.Array) -> Iterator[pa.Array]:
+    """Slices of about ``PART_BYTES``, each of one text at least."""
+    number = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64)) // PART_BYTES
+    for i, j in pairwise([0, *(np.flatnonzero(np.diff(number)) + 1).tolist(), len(texts)]):
+        yield texts[i:j]
 
 
 class TextEncoder:
-    """Encodes texts into ids, as little-endian 32-bit integers.
+    """Encodes texts into ids.
 
-    ``encode`` gets a list of separate texts and returns the ids of each.
-    ``encode_words`` does so for words as they follow each other in a text; none
-    ends in white space.
+    ``encode`` gets a list of words, each as it stands in its text with the white
+    space before it, and returns the ids of each as little-endian 32-bit integers.
+    ``split_endings`` tells that no token holds a letter and punctuation after it.
     """
 
     def __init__(
-        self, encode: Callable[[list[str]], list[bytes]], encode_words: Callable[[list[str]], list[bytes]] | None = None
+        self, encode: Callable[[list[str]], list[bytes]], split_endings: bool = True, remembered: int = REMEMBERED
     ):
-        self.encode = encode
-        self.encode_words = encode_words or encode
-        self.known: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
-        self.endings: dict[str, bytes] = {}
-
-    def _missing(self, words: set[str]) -> list[str]:
-        """The words not known, after taking over those known before."""
-        new = words.difference(self.known)
-        met = {w: self.older[w] for w in new if w in self.older}
-        self.known.update(met)
-        return list(new.difference(met))
-
-    def _learn(self, words: set[str]) -> None:
-        if len(self.known) > REMEMBERED:
-            self.known, self.older, self.endings = {}, self.known, {}
-        new = self._missing(words)
-        stems = [w.rstrip(_ENDINGS) for w in new]
-        stems = [s if s[-1:].isalpha() else w for s, w in zip(stems, new, strict=True)]
-        endings = [w[len(s) :] for s, w in zip(stems, new, strict=True)]
-        unknown = self._missing(set(stems))
-        self.known.update(zip(unknown, self.encode_words(list(map(whole, unknown))), strict=True))
-        unknown = list(set(endings).difference(self.endings))
-        self.endings.update(zip(unknown, self.encode(unknown), strict=True))
-        self.known.update((w, self.known[s] + self.endings[e]) for w, s, e in zip(new, stems, endings, strict=True) if e)
-
-    def rows(self, texts: list[str | None]) -> Iterator[bytes]:
-        """The ids of each text; none for a null or empty one."""
-        for part in _parts(texts):
-            firsts, words, lasts = [], [], []
-            for first, *later in map(cut, part):
-                lasts.append(whole(later.pop()) if later and later[-1][-1:].isspace() else "")
-                firsts.append(first)
-                words.append(later)
-            self._learn(set().union(*words))
-            ids, last_ids = self.encode(firsts), iter(self.encode([x for x in lasts if x]))
-            for first, later, last in zip(ids, words, lasts, strict=True):
-                yield b"".join([first, *map(self.known.__getitem__, later), next(last_ids) if last else b""])
-
-    def array(self, texts: pa.Array, end: bytes = b"") -> pa.Array:
-        """The ids of many texts as an Arrow list array, each followed by ``end``."""
-        rows = [ids + end for ids in self.rows(texts.to_pylist())][: len(texts)]
-        offsets = np.zeros(len(rows) + 1, np.int32)
-        np.cumsum(np.fromiter(map(len, rows), np.int64, len(rows)) // 4, out=offsets[1:])
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(rows), "<i4")))
+        self.encode, self.split_endings, self.remembered = encode, split_endings, remembered
+        self.words = pa.array([], pa.string())
+        self.values, self.ends, self.met = np.zeros(0, "<i4"), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.part = 0
+
+    def _places(self, words: pa.Array) -> np.ndarray:
+        """Where the ids of distinct words lie in the table, after adding those that it lacks."""
+        self.part += 1
+        if len(self.words) > self.remembered:
+            kept = np.flatnonzero(self.met > np.median(self.met))
+            self.words, self.met = self.words.take(pa.array(kept)), self.met[kept]
+            self.values, self.ends = gathered(self.values, self.ends, kept)
+        found = pc.index_in(words, value_set=self.words)
+        new = words.filter(found.is_null())
+        places = found.fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int64)
+        places[places < 0] = len(self.words) + np.arange(len(new))
+        ids = self.encode(new.to_pylist())
+        ends = np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids)) // 4) + len(self.values)
+        self.words = pa.concat_arrays([self.words, new])
+        self.values = np.concatenate([self.values, np.frombuffer(b"".join(ids), "<i4")])
+        self.ends = np.concatenate([self.ends, ends])
+        self.met = np.concatenate([self.met, np.zeros(len(new), np.int64)])
+        self.met[places] = self.part
+        return places
+
+    def _of_words(self, words: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of texts given as their words, and where each text's end."""
+        coded = words.flatten().dictionary_encode()
+        places = self._places(coded.dictionary)
+        ids, ends = gathered(self.values, self.ends, places[coded.indices.to_numpy()])
+        bounds = np.cumsum(pc.list_value_length(words).to_numpy(zero_copy_only=False), dtype=np.int64)
+        return ids, np.concatenate([[0], ends])[bounds]
+
+    def _plain(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        marked = pc.replace_substring(pc.replace_substring(texts, " ", "\0 "), "\n", "\0\n")
+        if self.split_endings:
+            marked = pc.replace_substring_regex(marked, _ENDING, "\\1\0\\2")
+        return self._of_words(pc.split_pattern(marked, "\0"))
+
+    def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of many texts in turn, and where each text's end.  A null or empty text has none."""
+        found, ends, total = [np.zeros(0, "<i4")], [np.zeros(0, np.int64)], 0
+        for part in _parts(pc.fill_null(texts, "")) if len(texts) else ():
+            rough = pc.match_substring_regex(part, _ROUGH).to_numpy(zero_copy_only=False)
+            ids, bounds = self._plain(part.filter(pa.array(~rough)) if rough.any() else part)
+            if rough.any():
+                words = [_CUT.split(t) for t in part.filter(pa.array(rough)).to_pylist()]
+                more, more_bounds = self._of_words(pa.array(words, pa.list_(pa.string())))
+                order = np.argsort(np.concatenate([np.flatnonzero(~rough), np.flatnonzero(rough)]))
+                ids, bounds = gathered(np.concatenate([ids, more]), np.concatenate([bounds, more_bounds + len(ids)]), order)
+            found.append(ids)
+            ends.append(bounds + total)
+            total += len(ids)
+        return np.concatenate(found), np.concatenate(ends)
+
+    def array(self, texts: pa.Array, end_id: int | None = None) -> pa.Array:
+        """The ids of many texts as an Arrow list array, each followed by ``end_id`` if there is one."""
+        ids, ends = self.ids(texts)
+        if end_id is not None:
+            ids, ends = np.insert(ids, ends, end_id), ends + np.arange(1, len(ends) + 1)
+        return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]).astype(np.int32)), pa.array(ids))
 
 
 def id_bytes(tokens: pa.Array) -> list[memoryview]:

@@ -37,33 +37,36 @@ class _Words:
         self.lengths = np.zeros(max(tokens.values(), default=0) + 1, np.int64)
         self.lengths[list(tokens.values())] = list(map(len, tokens))  # one character stands for one byte
 
-    def separate(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    def _separate(self, words: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
         return [np.array(x.ids, "<i4").tobytes() for x in found]
 
-    def words(self, words: list[str]) -> list[bytes]:
-        if not words:
-            return []
-        ids = np.frombuffer(self.separate(["".join(words)])[0], "<i4")
-        ends = np.cumsum([len(w.encode()) for w in words])
-        places = (4 * (np.searchsorted(np.cumsum(self.lengths[ids]), ends) + 1)).tolist()
-        raw = ids.tobytes()
-        return [raw[i:j] for i, j in pairwise([0, *places])]
+    def encode(self, words: list[str]) -> list[bytes]:
+        """The ids of each word.  Those between white space and no white space can stand side by side."""
+        apart = [w for w in words if w[:1] not in (" ", "\n") or w[-1].isspace()]
+        found = dict(zip(apart, self._separate(apart), strict=True))
+        joined = [w for w in words if w not in found]
+        if joined:
+            ids = np.frombuffer(self._separate(["".join(joined)])[0], "<i4")
+            ends = np.cumsum([len(w.encode()) for w in joined])
+            places = (4 * (np.searchsorted(np.cumsum(self.lengths[ids]), ends) + 1)).tolist()
+            raw = ids.tobytes()
+            found.update(zip(joined, (raw[i:j] for i, j in pairwise([0, *places])), strict=True))
+        return [found[w] for w in words]
 
 
 @lru_cache(maxsize=2)
-def _encoder(tokenizer_file: str) -> TextEncoder:
-    words = _Words(tokenizer_file)
-    return TextEncoder(words.separate, words.words)
+def text_encoder(tokenizer_file: str) -> TextEncoder:
+    """This worker's encoder for a byte-level BPE tokenizer file."""
+    return TextEncoder(_Words(tokenizer_file).encode)
 
 
 def encoded(text: Column, tokenizer_file: str, end_id: int | None = None) -> Column:
     """A text column's ids by a byte-level BPE tokenizer file, each text followed by ``end_id``."""
-    end = b"" if end_id is None else end_id.to_bytes(4, "little")
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        return _encoder(tokenizer_file).array(texts, end)
+        return text_encoder(tokenizer_file).array(texts, end_id)
 
     # Else Spark may run it again for every use of its result.
     return encode.asNondeterministic()(text)

@@ -4,6 +4,7 @@ import random
 import struct
 import zlib
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 import tiktoken
@@ -13,6 +14,7 @@ from tokenizers import Tokenizer
 from arrears.llm import byte_pairs, token_files
 from arrears.llm.byte_pairs import SPLIT, EncodedText, Prefixes, encode_documents, round_trip_digests, vocabulary
 from arrears.llm.token_files import read_tokens, token_file_digests, with_starts, write_tokens
+from arrears.llm.pieces import id_bytes
 from tests.conftest import data_path
 
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
@@ -34,9 +36,8 @@ def _texts(seed, n):
 def test_both_encoders_match_their_libraries(tiktoken_encoding):
     texts, tokenizer = _texts(1, 5000), Tokenizer.from_file(TOKENIZER)
     tokenizer.encode_special_tokens = True
-    for text, a, b in zip(
-        texts, byte_pairs._encoder(RANKS).rows(texts), token_files._encoder(TOKENIZER).rows(texts), strict=True
-    ):
+    found = [id_bytes(m.text_encoder(f).array(pa.array(texts))) for m, f in ((byte_pairs, RANKS), (token_files, TOKENIZER))]
+    for text, a, b in zip(texts, *found, strict=True):
         ids = tiktoken_encoding.encode_ordinary(text or "")
         assert a == b == struct.pack(f"<{len(ids)}I", *ids), text
         if len(text or "") < 100:
