@@ -18,7 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 _SPACE = r"[\t-\r\x1c-\x20\x{85}\p{Z}]"
-_ROUGH = f"^{_SPACE}|{_SPACE}$|{_SPACE}{_SPACE}|\\x00"
+_ROUGH = f"{_SPACE}$|{_SPACE}{_SPACE}|\\x00"
 _CUT = re.compile(r"(?<=\S)(?= \S|\n\S)")
 
 #: A letter and the punctuation after it.  An apostrophe can belong to the letters that follow.
@@ -39,7 +39,7 @@ def gathered(values: np.ndarray, ends: np.ndarray, rows: np.ndarray) -> tuple[np
     return values[places], new_ends
 
 
-def _parts(texts: pa.Array) -> Iterator[pa.Array]:
+def parts(texts: pa.Array) -> Iterator[pa.Array]:
     """Slices of about ``PART_BYTES``, each of one text at least."""
     number = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64)) // PART_BYTES
     for i, j in pairwise([0, *(np.flatnonzero(np.diff(number)) + 1).tolist(), len(texts)]):
@@ -99,7 +99,7 @@ class TextEncoder:
     def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of many texts in turn, and where each text's end.  A null or empty text has none."""
         found, ends, total = [np.zeros(0, "<i4")], [np.zeros(0, np.int64)], 0
-        for part in _parts(pc.fill_null(texts, "")) if len(texts) else ():
+        for part in parts(pc.fill_null(texts, "")) if len(texts) else ():
             rough = pc.match_substring_regex(part, _ROUGH).to_numpy(zero_copy_only=False)
             ids, bounds = self._plain(part.filter(pa.array(~rough)) if rough.any() else part)
             if rough.any():
