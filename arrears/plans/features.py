@@ -155,10 +155,15 @@ def nulls_rows(tables: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def features_nulls(tables: dict[str, DataFrame]) -> tuple[DataFrame, dict]:
-    """Feature rows of the single-script path with a ``dummies`` map column."""
-    rows = materialize(nulls_rows(tables))
-    levels = encoding.fit_levels([(rows, S.CATEGORICAL)], S.CATEGORICAL)
+def features_nulls(tables: dict[str, DataFrame], levels: dict[str, list[int]] | None = None) -> tuple[DataFrame, dict]:
+    """Feature rows of the single-script path with a ``dummies`` map column.
+
+    Levels that were fitted before can be given; others then have 0 in all indicators.
+    """
+    rows = nulls_rows(tables)
+    if levels is None:
+        rows = materialize(rows)
+        levels = encoding.fit_levels([(rows, S.CATEGORICAL)], S.CATEGORICAL)
     out = rows.select(
         S.KEY,
         *S.NULLS_NUMERIC,

@@ -65,11 +65,11 @@ class FitResult:
 _FITS: dict[tuple, tuple[tuple, FitResult]] = {}
 
 
-def serial_training_data(tables: dict[str, DataFrame]) -> tuple[DataFrame, list[str]]:
-    """The serial job's training input: nulls-rule feature vectors, nulls kept."""
+def serial_training_data(tables: dict[str, DataFrame]) -> tuple[DataFrame, list[str], dict[str, list[int]]]:
+    """The serial job's training input (nulls-rule feature vectors, nulls kept), the features' names, and the fitted levels."""
     feats, levels = P.features_nulls(tables)
     vec = P.assemble_vector(feats, S.NULLS_NUMERIC, levels)
-    return labelled_frame(vec, tables["overdue"]), P.feature_names(S.NULLS_NUMERIC, levels)
+    return labelled_frame(vec, tables["overdue"]), P.feature_names(S.NULLS_NUMERIC, levels), levels
 
 
 def wide_training_data(wide: DataFrame, overdue: DataFrame) -> tuple[DataFrame, list[str]]:
@@ -109,7 +109,7 @@ def serial_fit(spark: SparkSession, folder: str, params: B.BoostParams = B.REFER
     """One fit of the serial scoring job per session, folder and settings."""
 
     def build():
-        data, names = serial_training_data(load_tables(spark, folder, P.LABELLED_SOURCES))
+        data, names, _ = serial_training_data(load_tables(spark, folder, P.LABELLED_SOURCES))
         return data, names, params
 
     return _fit_cached(spark, folder, ("serial", params), build)
@@ -141,19 +141,25 @@ def write_and_read_scores(spark: SparkSession, scores: DataFrame, output: str) -
     return sinks.read_scores(spark, output)
 
 
-def report_rounds(fit: FitResult) -> None:
-    """Log train and validation AUC after every round."""
-    for r in B.auc_by_round_report(fit.model, fit.table).orderBy("round").collect():
-        log.info("round %d: train AUC %s, validation AUC %s", r["round"], r["train_auc"], r["validation_auc"])
+def report(rows: DataFrame, output: str) -> None:
+    """Log a small table of quality figures, and write it as CSV beside a job's result."""
+    sinks.write_table(rows.coalesce(1), f"{output}-report")
+    for r in rows.collect():
+        log.info("%s", r.asDict())
+
+
+def report_rounds(fit: FitResult, output: str) -> None:
+    """Report train and validation AUC after every round."""
+    report(B.auc_by_round_report(fit.model, fit.table).orderBy("round"), output)
 
 
 def score_from_raw(
     spark: SparkSession, folder: str, output: str | None = None, params: B.BoostParams = B.REFERENCE_PARAMS
 ) -> DataFrame:
     """Whole serial job: features, boosted trees, AUC of each round, scores written as CSV and read back."""
-    fit = serial_fit(spark, folder, params)
-    report_rounds(fit)
-    return write_and_read_scores(spark, fit.scores, output or result_path(spark, "scores"))
+    fit, output = serial_fit(spark, folder, params), output or result_path(spark, "scores")
+    report_rounds(fit, output)
+    return write_and_read_scores(spark, fit.scores, output)
 
 
 def read_text_files(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -170,9 +176,9 @@ def score_from_text_files(
     spark: SparkSession, folder: str, output: str, params: B.BoostParams = B.REFERENCE_PARAMS
 ) -> DataFrame:
     """The serial job on headerless text files: AUC of each round, scores written as CSV and read back."""
-    data, names = serial_training_data(read_text_files(spark, folder))
+    data, names, _ = serial_training_data(read_text_files(spark, folder))
     fit = fit_and_score(data, names, params)
-    report_rounds(fit)
+    report_rounds(fit, output)
     return write_and_read_scores(spark, fit.scores, output)
 
 
@@ -198,9 +204,9 @@ def score_from_wide(
     spark: SparkSession, folder: str, output: str | None = None, params: B.BoostParams = B.REFERENCE_PARAMS
 ) -> DataFrame:
     """Scores from the wide table built out of the raw lines."""
-    fit = wide_fit(spark, folder, params)
-    report_rounds(fit)
-    return write_and_read_scores(spark, fit.scores, output or result_path(spark, "wide-scores"))
+    fit, output = wide_fit(spark, folder, params), output or result_path(spark, "wide-scores")
+    report_rounds(fit, output)
+    return write_and_read_scores(spark, fit.scores, output)
 
 
 FIXED_ROUNDS = replace(B.REFERENCE_PARAMS, colsample_bytree=1.0)
@@ -264,9 +270,9 @@ def train_gbt_scores(
         return labelled_frame(vec, tables["overdue"]), P.feature_names(S.ZEROS_NUMERIC, levels), params
 
     fit = _fit_cached(spark, folder, ("zeros", params), build)
-    for r in exact_auc(fit.table.where(F.col("set") == "validation"), ["set"], "margin").collect():
-        log.info("validation AUC %s", r["auc"])
-    return write_and_read_scores(spark, fit.scores, output or result_path(spark, "gbt-scores"))
+    output = output or result_path(spark, "gbt-scores")
+    report(exact_auc(fit.table.where(F.col("set") == "validation"), ["set"], "margin"), output)
+    return write_and_read_scores(spark, fit.scores, output)
 
 
 _LR: dict[tuple, tuple] = {}
