@@ -3,14 +3,16 @@
 The table stores mergeable partial aggregates (largest positive bill time,
 largest credit limit, browse row count, browse sum).  Applying a batch:
 
-1. combine each touched user's stored row with the batch's partials and
-   write the merged rows to ``_staged/batch=<id>``; record the batch as staged;
-2. upsert the staged rows into the table (only they are written); record the
-   batch as done.
-
-The staged rows are full per-user states computed once from the table as it
-was before the batch, so repeating step 2 after a failure gives the same
-table, and a batch recorded as done is skipped.
+1. finish a batch that an earlier run staged but did not put into the table;
+2. combine each touched user's stored row with the batch's partials and write
+   the merged rows to ``_staged/batch=<id>``; record the batch as staged, with
+   the next number;
+3. upsert the staged rows into the table under that number (only they are
+   written); record the batch as done.
+
+The staged rows are full per-user states, and no other batch comes between
+their staging and their upsert.  So repeating the last step after a failure
+gives the same table, and a batch recorded as done is skipped.
 """
 
 from __future__ import annotations
@@ -58,44 +60,56 @@ def _ledger(path: str) -> str:
     return f"{path}/_applied"
 
 
-def batch_states(spark: SparkSession, path: str) -> dict[str, str]:
-    """Recorded batches and their furthest state ('staged' or 'done')."""
+LEDGER = "batch_id string, number bigint, done boolean"
+
+
+def _ledger_rows(spark: SparkSession, path: str) -> DataFrame:
+    """One row for each batch: its number, and whether it is in the table."""
     if not path_exists(spark, _ledger(path)):
-        return {}
-    rank = F.when(F.col("state") == "done", F.lit(2)).otherwise(F.lit(1))
-    rows = spark.read.parquet(_ledger(path)).groupBy("batch_id").agg(F.max(rank).alias("r")).collect()
-    return {r["batch_id"]: ("done" if r["r"] == 2 else "staged") for r in rows}
+        return spark.createDataFrame([], LEDGER)
+    rows = spark.read.schema(LEDGER).parquet(_ledger(path))
+    return rows.groupBy("batch_id").agg(F.max("number").alias("number"), F.max("done").alias("done"))
+
 
+def _record(spark: SparkSession, path: str, batch_id: str, number: int, done: bool) -> None:
+    spark.createDataFrame([(batch_id, number, done)], LEDGER).write.mode("append").parquet(_ledger(path))
 
-def applied_batches(spark: SparkSession, path: str) -> set[str]:
-    return {b for b, st in batch_states(spark, path).items() if st == "done"}
 
+def _staged_path(path: str, batch_id: str) -> str:
+    return f"{path}/_staged/batch={batch_id}"
 
-def _record(spark: SparkSession, path: str, batch_id: str, state: str) -> None:
-    spark.createDataFrame([(batch_id, state)], "batch_id string, state string").write.mode("append").parquet(_ledger(path))
+
+def stage_batch(spark: SparkSession, path: str, batch_id: str, number: int, bill: DataFrame, browse: DataFrame) -> None:
+    """Write the states that the batch's users will have."""
+    part = batch_partials(bill, browse)
+    old = read_keyed(spark, f"{path}/table", PARTIAL_SCHEMA).join(part.select(S.KEY), S.KEY, "left_semi")
+    merged = old.unionByName(part).groupBy(S.KEY).agg(
+        F.max("tm_encode_3").alias("tm_encode_3"),
+        F.max("credit_max").alias("credit_max"),
+        F.sum("browse_rows").cast("bigint").alias("browse_rows"),
+        F.sum("browse_data").cast("bigint").alias("browse_data"),
+    )
+    merged.write.mode("overwrite").parquet(_staged_path(path, batch_id))
+    _record(spark, path, batch_id, number, False)
+
+
+def finish_batch(spark: SparkSession, path: str, batch_id: str, number: int) -> None:
+    """Put a staged batch into the table."""
+    upsert(spark.read.schema(PARTIAL_SCHEMA).parquet(_staged_path(path, batch_id)), f"{path}/table", number)
+    _record(spark, path, batch_id, number, True)
 
 
 def apply_batch(spark: SparkSession, path: str, batch_id: str, bill: DataFrame, browse: DataFrame) -> bool:
     """Merge one batch into the summary table at ``path``; False if it was applied before."""
-    states = batch_states(spark, path)
-    state = states.get(batch_id)
-    if state == "done":
-        return False
-    table = f"{path}/table"
-    staged = f"{path}/_staged/batch={batch_id}"
-    if state != "staged":
-        part = batch_partials(bill, browse)
-        old = read_keyed(spark, table, PARTIAL_SCHEMA).join(part.select(S.KEY), S.KEY, "left_semi")
-        merged = old.unionByName(part).groupBy(S.KEY).agg(
-            F.max("tm_encode_3").alias("tm_encode_3"),
-            F.max("credit_max").alias("credit_max"),
-            F.sum("browse_rows").cast("bigint").alias("browse_rows"),
-            F.sum("browse_data").cast("bigint").alias("browse_data"),
-        )
-        merged.write.mode("overwrite").parquet(staged)
-        _record(spark, path, batch_id, "staged")
-    upsert(spark.read.schema(PARTIAL_SCHEMA).parquet(staged), table, sum(s == "done" for s in states.values()))
-    _record(spark, path, batch_id, "done")
+    ledger = _ledger_rows(spark, path)
+    left = ledger.filter("NOT done").first()  # there is never more than one
+    if left:
+        finish_batch(spark, path, left["batch_id"], left["number"])
+    if not ledger.filter(F.col("batch_id") == batch_id).isEmpty():
+        return bool(left) and left["batch_id"] == batch_id
+    number = (ledger.agg(F.max("number")).first()[0] or 0) + 1
+    stage_batch(spark, path, batch_id, number, bill, browse)
+    finish_batch(spark, path, batch_id, number)
     return True
 
 
