@@ -52,13 +52,14 @@ def nearest_codes(queries: DataFrame, codes: DataFrame, k: int) -> DataFrame:
     """The ``k`` codes with the smallest Hamming distance to each query, exactly: query_id, rank, id, distance.
 
     Both tables hold (id, code), the queries' ids distinct.  Equal distances
-    are ranked by the smaller id.  Rows with a null code take no part.  If
+    are ranked by the smaller id.  Rows with a null code take no part, and
+    those that repeat both an id and its code count once.  If
     there are fewer than ``k`` codes, all are returned.  Of many equal codes
     only the ``k`` smallest ids can be in an answer, so only they are indexed.
     """
     a, b = codes.columns
     by_id = Window.partitionBy("code").orderBy("id")
-    held = codes.select(F.col(a).alias("id"), F.col(b).alias("code")).filter("code IS NOT NULL")
+    held = codes.select(F.col(a).alias("id"), F.col(b).alias("code")).filter("code IS NOT NULL").distinct()
     held = held.withColumn("copy", F.row_number().over(by_id)).filter(F.col("copy") <= k).drop("copy")
     index = staged(held.select("id", "code", F.inline(_segments(F.col("code")))), "segments")
     wanted = min(k, index.filter("segment = 0").count())

@@ -85,7 +85,8 @@ def near_duplicates(
 
     Documents link if their fingerprints differ in at most ``distance`` bits.
     Null and empty texts have fingerprint 0.  Only the id and the text are
-    read, so other columns can't clash.  Repeated rows stay repeated.
+    read, so other columns can't clash.  Repeated rows stay repeated.  Null ids
+    are no component's smallest, so a component of them alone has a null one.
     """
     marked = staged(
         docs.select(F.col(id_col).alias("id"), fingerprint(F.col(text_col), shingle_words).alias("fingerprint")),

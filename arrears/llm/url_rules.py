@@ -80,7 +80,7 @@ def judge(urls: DataFrame, rules: list[Rule], default: str = "allow") -> DataFra
     """Add the ``rule`` that decides each row of (host, path) and its ``verdict``.
 
     Of the fitting rules the longest wins, and of equally long ones the first
-    given.  A row that no rule fits, such as one with an empty host, gets a
+    given.  A row that no rule fits, such as one with an empty or null host, gets a
     null rule and the ``default``.  Columns already named ``rule`` or
     ``verdict`` are replaced; all others are kept.
     """
@@ -101,7 +101,7 @@ def judge(urls: DataFrame, rules: list[Rule], default: str = "allow") -> DataFra
             yield pd.Series([decide(h + p) for h, p in zip(hosts, paths, strict=True)], dtype=object)
 
     verdicts = {r.text: r.verdict for r in reversed(rules)}
-    judged = urls.withColumn("rule", deciding("host", "path"))
+    judged = urls.withColumn("rule", deciding(*[F.coalesce(F.col(c), F.lit("")) for c in ("host", "path")]))
     verdict = F.lit(default)
     if verdicts:
         known = F.create_map(*[F.lit(x) for pair in verdicts.items() for x in pair])

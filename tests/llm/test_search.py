@@ -127,3 +127,9 @@ def test_vectors_that_take_no_part(spark):
     assert found.keys() == {1, 2, 3, 4, 5}
     assert found[5] == [(4, 21.0), (3, 16.0), (2, 11.0)]
     assert nearest(table.limit(0), table.limit(0), 3, "id", "v").count() == 0
+
+
+def test_repeated_rows_hide_no_code(spark):
+    codes = spark.createDataFrame([(1, 7)] * 6 + [(2, 7), (3, 7)], "id long, code long")
+    found = nearest_codes(codes.filter("id = 2"), codes, 3).orderBy("rank").collect()
+    assert [(r["id"], r["distance"]) for r in found] == [(1, 0), (2, 0), (3, 0)]

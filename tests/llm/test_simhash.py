@@ -72,3 +72,13 @@ def test_one_of_each_group_is_kept_without_ids_or_with_repeated_ones(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = corpus_pipeline.drop_near_copies(spark, docs, "").collect()
     assert sorted(map(tuple, kept), key=str) == sorted([(None, a), (3, b), (7, c), (7, d), (8, None)], key=str)
+
+
+def test_stages_leave_the_documents_own_columns_alone(spark):
+    names = ["doc_id", "text", "source", "size", "source_size", "target", "repeats", "poor", "keep", "row"]
+    rows = [(i, f"The report of the year is number {i} and it was read by all of us.", "web", *"abcdefg") for i in range(40)]
+    docs = spark.createDataFrame(rows, names)
+    for stage in (corpus_pipeline.drop_poor, corpus_pipeline.mix_sources):
+        found = stage(spark, docs, "")
+        assert found.columns == names
+        assert {tuple(r) for r in found.collect()} == set(rows)

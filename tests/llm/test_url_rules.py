@@ -59,3 +59,9 @@ def test_rules_know_the_tokens_that_a_url_must_hold():
     assert Rule("block", "example.com/en/").tokens == {"example", "com", "en"}
     assert Rule("block", "net/fr").tokens == {"net"}
     assert Rule("block", "net/a/b*c/d").tokens == {"net", "a"}
+
+
+def test_null_hosts_get_the_default(spark):
+    urls = spark.createDataFrame([(None, "/en/"), ("example.com", None), (None, None)], "host string, path string")
+    found = judge(urls, [Rule("block", "example.com/en/")]).collect()
+    assert [(r["rule"], r["verdict"]) for r in found] == [(None, "allow")] * 3
