@@ -14,7 +14,8 @@ from arrears.session import run_path
 
 def drop_poor(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the documents that the quality classifier doesn't reject."""
-    return weak_labels.classify(docs).filter("keep").select(docs.columns)
+    # The documents' own columns are kept apart from those that a stage adds.
+    return weak_labels.classify(docs.select("text", F.struct("*").alias("row"))).filter("keep").select("row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -37,8 +38,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents so that the sources have their target weights."""
-    mixed = mixing.mix(docs, word_count(F.col("text")), mixing.cyclic_weights(docs))
-    return mixing.repeated(mixed).select(docs.columns)
+    rows = docs.select("doc_id", "source", F.struct("*").alias("row"))
+    mixed = mixing.mix(rows, word_count(F.col("row.text")), mixing.cyclic_weights(docs))
+    return mixing.repeated(mixed).select("row.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
