@@ -26,8 +26,8 @@ from arrears.llm.common import read_table, staged
 LETTERS = r"A-Za-zÀ-ÿ"
 UPPER_TO_LOWER = {ord(c): c.lower() for c in "ABCDEFGHIJKLMNOPQRSTUVWXYZ"}
 
-#: Depths of the trie's nodes grow by this factor, from the first one on.
-FIRST_DEPTH, GROWTH = 3, 1.5
+#: Depth of the first nodes at which a search can start: a mark and three letters.
+FIRST_DEPTH = 4
 
 #: A form's count has fewer digits than this, so chains of forms, each 10 times as frequent, are shorter.
 COUNT_DIGITS = 19
@@ -64,10 +64,10 @@ def word_counts(docs: DataFrame, misspelt: int = 31, shortest: int = 7, id_col:
 
 
 def _depths(longest: int) -> list[int]:
-    """Depths of the nodes on the way to a word's end, the first at which a search can start."""
+    """Depths of the nodes on the way to a word's end.  An edge has a quarter of its depth in letters, one at least."""
     depths = [FIRST_DEPTH]
     while depths[-1] < longest:
-        depths.append(int(depths[-1] * GROWTH) + 1)
+        depths.append(depths[-1] + max(1, depths[-1] // 4))
     return depths
 
 
@@ -125,20 +125,24 @@ def _next_level(states: DataFrame, edges: DataFrame, depths: Column) -> DataFram
     longer = F.substring(F.col("word"), F.col("at") + 1, size + 1)
     moves = F.array(
         F.when(ahead == F.col("label"), F.struct(size.alias("by"), F.lit(0).alias("edits"))),
-        F.when((F.length(ahead) == size) & (F.levenshtein(ahead, "label", 1) == 1), F.struct(size.alias("by"), F.lit(1).alias("edits"))),
+        # Of two words that differ in one letter, only the lesser one's search goes on.
+        F.when(
+            (ahead < F.col("label")) & (F.length(ahead) == size) & (F.levenshtein(ahead, "label", 1) == 1),
+            F.struct(size.alias("by"), F.lit(1).alias("edits")),
+        ),
         F.when(
             (F.length(longer) == size + 1) & (F.levenshtein(longer, "label", 1) == 1),
             F.struct((size + 1).alias("by"), F.lit(1).alias("edits")),
         ),
     )
     fresh = states.filter("edits = 0").drop("edits").join(edges, ["level", "node"])
-    fresh = fresh.select("word", "at", "level", "child", F.explode(F.array_compact(moves)).alias("move"))
+    fresh = fresh.select("word", "at", "level", "child", F.explode(moves).alias("move")).filter("move IS NOT NULL")
     fresh = fresh.select("word", F.col("at") + F.col("move.by"), F.col("level") + 1, "child", "move.edits")
     width = F.element_at(depths, F.col("level") + 2) - F.element_at(depths, F.col("level") + 1)
     only = F.concat("node", F.substring(F.col("word"), F.col("at") + 1, width))
     edited = states.filter("edits = 1").withColumn("child", only).join(edges.select("level", "child", "label"), ["level", "child"])
     edited = edited.select("word", F.col("at") + size, F.col("level") + 1, "child", "edits")
-    return fresh.union(edited).toDF("word", "at", "level", "node", "edits").distinct()
+    return fresh.union(edited).toDF("word", "at", "level", "node", "edits")
 
 
 def variants(words: DataFrame, times: int = 10) -> DataFrame:
