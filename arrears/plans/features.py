@@ -193,6 +193,27 @@ def run_build_features(spark: SparkSession, folder: str, output: str, profile: s
     return spark.read.parquet(output)
 
 
+def with_label_split(rows: DataFrame, overdue: DataFrame) -> DataFrame:
+    """Add ``split``: 'train' for users with an overdue label, 'test' for those to score.  A null userid has no label."""
+    labelled = overdue.select(S.KEY).distinct().withColumn("_labelled", F.lit(True))
+    split = F.when(F.col("_labelled"), "train").otherwise("test").alias(S.SPLIT)
+    return rows.join(labelled, S.KEY, "left").select(*rows.columns, split)
+
+
+def write_features_by_split(df: DataFrame, path: str) -> None:
+    """Write a feature table with a folder for each split, replacing an earlier run's output.
+
+    A reader that filters on ``split`` opens the files of that split alone.
+    """
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(S.SPLIT).parquet(path)
+
+
+def read_features_by_split(spark: SparkSession, path: str, split: str | None = None) -> DataFrame:
+    """The feature table at ``path``, or only its ``split``."""
+    df = spark.read.parquet(path)
+    return df if split is None else df.where(F.col(S.SPLIT) == split)
+
+
 # ---------------------------------------------------------------- small slices
 
 
@@ -319,6 +340,18 @@ def build_features_zeros(spark: SparkSession, folder: str, output: str | None =
     return run_build_features(spark, folder, output or run_path(spark, "features-zeros"), "zeros")
 
 
+def feature_table_by_split(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Encoded feature rows kept apart for training and scoring; written, and read back.
+
+    Indicators cover the levels of both splits, so that a model trained on one reads the other.
+    """
+    output = output or run_path(spark, "features-by-split")
+    tables = load_tables(spark, folder, LABELLED_SOURCES)
+    rows, _ = features_nulls(tables)
+    write_features_by_split(with_label_split(rows, tables["overdue"]), output)
+    return read_features_by_split(spark, output)
+
+
 def merge_user_sources(spark: SparkSession, folder: str) -> DataFrame:
     """The 23-column wide table merged from the typed tables."""
     return merge_sources_wide(load_tables(spark, folder, FEATURE_SOURCES))

@@ -10,51 +10,56 @@ stop replaces it without duplicates.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arrears import schemas as S
-from arrears.operators import aggregate as A
-from arrears.operators.join import merge_by_key, union_all
-from arrears.plans.features import finish_wide, profile_struct_zero, wide_aggregates
+from arrears.plans.features import finish_wide, wide_aggregates
 from arrears.session import run_path
 from arrears.sources import raw, sinks
 from arrears.sources.tables import read_raw_table
 
 
-def source_rows(checked: DataFrame) -> list[DataFrame]:
-    """Accepted records per source, typed, projected for the merge."""
-    bill = raw.parse_source(checked, "bill", keep_position=False).select(S.KEY, *S.BILL_COLUMNS)
-    browse = raw.parse_source(checked, "browse", keep_position=False).select(S.KEY, "browse_data", "browse_tag")
-    user = raw.parse_source(checked, "user", keep_position=False).select(S.KEY, profile_struct_zero())
-    loan = raw.parse_source(checked, "loan", keep_position=False).select(S.KEY, "loan_time")
-    other = (
-        raw.accepted(checked)
-        .where(~F.col("source").isin(*S.RAW_SOURCES.keys()))
-        .select(F.col("userid_text").cast("bigint").alias(S.KEY))
+def typed_records(checked: DataFrame) -> DataFrame:
+    """Accepted records of all sources, typed in one projection, so that the text is read once.
+
+    A record fills the columns of its own source and leaves the others NULL.
+    Sources without columns in the wide table count as ``other``: they only name users.
+    """
+    source = F.col("source")
+
+    def columns(name: str, wanted: list[str]) -> list[Column]:
+        typed = raw.typed_columns(name)
+        return [F.when(source == name, typed[c]).alias(c) for c in wanted]
+
+    codes = raw.typed_columns("user")
+    profile = F.struct(*[F.coalesce(codes[c], F.lit(0)).alias(c) for c in S.PROFILE_CODES])
+    return raw.accepted(checked).select(
+        F.col("userid_text").cast("bigint").alias(S.KEY),
+        F.when(source.isin(*S.RAW_SOURCES), source).otherwise("other").alias("source"),
+        *columns("bill", S.BILL_COLUMNS),
+        *columns("browse", ["browse_data", "browse_tag"]),
+        F.when(source == "user", profile).alias("_profile"),
+        *columns("loan", S.LOAN_COLUMNS),
     )
-    return [bill, browse, user, loan, other]
 
 
 def wide_from_records(checked: DataFrame) -> DataFrame:
     """One merge of all accepted records (one exchange, combined map-side)."""
-    return finish_wide(merge_by_key(source_rows(checked), S.KEY, wide_aggregates()))
+    return finish_wide(typed_records(checked).groupBy(S.KEY).agg(*wide_aggregates()))
 
 
 def summaries_by_source(checked: DataFrame) -> DataFrame:
-    """Per-user, per-source summaries: bill and browse reduced, user and loan passed on."""
-    bill, browse, user, loan, other = source_rows(checked)
-    bill_s = A.floored_max_by_key(bill, S.KEY, S.BILL_COLUMNS, time_col="tm_encode_3").withColumn("source", F.lit("bill"))
-    browse_s = A.sum_by_key(browse, S.KEY, ["browse_data", "browse_tag"]).withColumn("source", F.lit("browse"))
-    user_s = user.groupBy(S.KEY).agg(F.max("_profile").alias("_profile")).withColumn("source", F.lit("user"))
-    loan_s = loan.groupBy(S.KEY).agg(F.max("loan_time").alias("loan_time")).withColumn("source", F.lit("loan"))
-    other_s = other.distinct().withColumn("source", F.lit("other"))
-    return union_all([bill_s, browse_s, user_s, loan_s, other_s])
+    """One row per user and source: bill and browse records reduced, the greatest profile and loan time kept.
+
+    Columns of other sources hold what a user without records there gets.
+    """
+    return typed_records(checked).groupBy(S.KEY, "source").agg(*wide_aggregates())
 
 
 def merge_summaries(staged: DataFrame) -> DataFrame:
     """Merge staged per-source summaries into the wide table (one row per user)."""
-    return finish_wide(merge_by_key([staged], S.KEY, wide_aggregates()))
+    return finish_wide(staged.groupBy(S.KEY).agg(*wide_aggregates()))
 
 
 def run_wide_job(spark: SparkSession, lines: DataFrame, output: str) -> DataFrame:

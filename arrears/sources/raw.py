@@ -129,13 +129,19 @@ def accepted(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("reason").isNull() & ~F.col("source").isin(*S.IGNORED_SOURCES))
 
 
-def parse_source(checked: DataFrame, source: str, keep_position: bool = True) -> DataFrame:
-    """Typed rows of one source's accepted records; an empty field is NULL."""
-    cols = source_columns(source)
-    rows = accepted(checked).where(F.col("source") == source)
-    typed = [F.nullif(_fields().getItem(i), F.lit("")).try_cast(S.spark_type(c).simpleString()).alias(c) for i, c in enumerate(cols)]
-    pos = ["file_name", "line_no", "rec_no"] if keep_position else []
-    return rows.select(*pos, F.col("userid_text").cast("bigint").alias(S.KEY), *typed)
+def typed_columns(source: str) -> dict[str, Column]:
+    """The columns of one source's records with their declared types; an empty field is NULL."""
+    return {
+        c: F.nullif(_fields().getItem(i), F.lit("")).try_cast(S.spark_type(c).simpleString())
+        for i, c in enumerate(source_columns(source))
+    }
+
+
+def parse_source(checked: DataFrame, source: str) -> DataFrame:
+    """Typed rows of one source's accepted records with the place they come from."""
+    typed = [column.alias(name) for name, column in typed_columns(source).items()]
+    key = F.col("userid_text").cast("bigint").alias(S.KEY)
+    return accepted(checked).where(F.col("source") == source).select("file_name", "line_no", "rec_no", key, *typed)
 
 
 def source_counts(checked: DataFrame) -> DataFrame:

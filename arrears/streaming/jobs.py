@@ -20,7 +20,7 @@ from arrears import schemas as S
 from arrears.operators import aggregate as A
 from arrears.plans.features import finish_wide, wide_aggregates
 from arrears.plans.summaries import bill_floored_max_of
-from arrears.plans.wide import source_rows
+from arrears.plans.wide import typed_records
 from arrears.session import run_path
 from arrears.sources import raw
 from arrears.streaming.keyed_table import read_keyed, upsert
@@ -166,11 +166,7 @@ def run_wide_from_raw(
         .trigger(availableNow=True)
         .start()
     )
-    parts = source_rows(checked)
-    merged = parts[0]
-    for p in parts[1:]:
-        merged = merged.unionByName(p, allowMissingColumns=True)
-    agg = merged.groupBy(S.KEY).agg(*wide_aggregates())
+    agg = typed_records(checked).groupBy(S.KEY).agg(*wide_aggregates())
     run_upsert_stream(agg, table, f"{checkpoint}/wide", finish=finish_wide)
     rq.awaitTermination()
     return read_keyed(spark, table, S.WIDE_SCHEMA)

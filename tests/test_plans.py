@@ -1,8 +1,9 @@
 """Physical plans: pruned scans, one exchange for the multi-source merge, no Python in the hot path."""
 
 from arrears.plans import features as P
-from arrears.plans import summaries
-from arrears.sources.tables import load_tables
+from arrears.plans import summaries, wide
+from arrears.sources import raw
+from arrears.sources.tables import load_tables, read_raw_table
 
 from .conftest import data_path
 
@@ -33,3 +34,14 @@ def test_wide_merge_has_one_exchange(spark):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert text.count("Exchange hashpartitioning") == 1
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
+
+
+def test_raw_text_is_read_and_shuffled_once_for_the_summaries(spark):
+    lines = read_raw_table(spark, f"{data_path('sf0.001')}/raw_records.parquet")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        text = plan(wide.summaries_by_source(raw.checked_records(raw.split_records(lines))))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert text.count("FileScan") == 1
+    assert text.count("Exchange") == 1
