@@ -48,13 +48,21 @@ RANGES = {
 }
 
 
+#: The vote of a heuristic on a text in a script that it isn't made for.  It tells nothing about the text.
+UNFIT = 2
+
+
 def with_votes(docs: DataFrame, text_col: str, column: str) -> DataFrame:
-    """Add the heuristics' votes on each text: 1 for poor, 0 for fine, -1 where one abstains.
+    """Add the heuristics' votes on each text: 1 for poor, 0 for fine, -1 where one abstains, or ``UNFIT``.
 
     All measures but ``repeats`` are counts for each word.  Runs of one word
     are cut to a single one before function words and letters are counted.
     All heuristics abstain on a text without words, and the one for function
     words on fewer than 30 words.
+
+    The function words are those of four languages, so that heuristic is unfit for
+    other scripts than Latin.  Only ``repeats`` fits scripts like Chinese and Thai,
+    which put no spaces between words, and others with three bytes a letter.
     """
     words, once, measures = (unused(docs, n) for n in ("_words", "_once", "_measures"))
     text = F.col(text_col)
@@ -72,8 +80,15 @@ def with_votes(docs: DataFrame, text_col: str, column: str) -> DataFrame:
         "letters": for_each_word(F.char_length(F.regexp_replace(once, r"\s+", " "))),
     }
     measured = measured.withColumn(measures, F.struct(*[c.alias(n) for n, c in counts.items()]))
+    # UTF-8 has one byte for most Latin letters, two for Greek or Cyrillic ones, and three for those of most Asian scripts.
+    letters = F.regexp_count(text, F.lit(r"[\p{L}\p{M}]")) * 2 > F.char_length(text)
+    two_bytes, three_bytes = (F.coalesce((F.octet_length(text) > F.char_length(text) * n) & letters, F.lit(False)) for n in (1.5, 2.1))
+    unfit = dict.fromkeys(RANGES, three_bytes) | {"repeats": F.lit(False), "common": two_bytes}
     votes = [
-        F.when(F.col(measures)[n].between(*fine), 0).when(~F.col(measures)[n].between(*bearable), 1).otherwise(-1)
+        F.when(unfit[n], UNFIT)
+        .when(F.col(measures)[n].between(*fine), 0)
+        .when(~F.col(measures)[n].between(*bearable), 1)
+        .otherwise(-1)
         for n, (fine, bearable) in RANGES.items()
     ]
     return measured.withColumn(column, F.array(*votes)).drop(words, once, measures)
@@ -88,7 +103,8 @@ class LabelModel:
 
     def poor(self, patterns: np.ndarray) -> np.ndarray:
         """The probability that documents with these votes are poor."""
-        picked = self.chances[np.arange(patterns.shape[1]), patterns + 1]
+        picked = self.chances[np.arange(patterns.shape[1]), np.minimum(patterns, 1) + 1]
+        picked = np.where((patterns == UNFIT)[..., None], 1.0, picked)
         logs = np.log(picked).sum(1) + np.log([1 - self.share, self.share])
         return 1 / (1 + np.exp(np.clip(logs[:, 0] - logs[:, 1], -500, 500)))
 
@@ -99,7 +115,7 @@ def fit_label_model(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100)
     It starts from the heuristics' majority.  Half a vote is added to every
     count, so that no chance is ever 0 or 1.
     """
-    cast = np.maximum((patterns >= 0).sum(1), 1)
+    cast = np.maximum(((patterns == 0) | (patterns == 1)).sum(1), 1)
     poor = 0.05 + 0.9 * (patterns == 1).sum(1) / cast
     for _ in range(rounds):
         weights = np.column_stack([counts * (1 - poor), counts * poor])
@@ -144,7 +160,7 @@ def fit(docs: DataFrame, text_col: str = "text", training_rows: int = TRAINING_R
     """Fit both models; None for a table without rows.
 
     The label model counts the votes on all documents.  There are at most
-    3 to the power of 6 vote patterns, however many documents.  The scorer is
+    4 to the power of 6 vote patterns, however many documents.  The scorer is
     fitted on about ``training_rows`` distinct texts, each of which counts once
     however many copies it has.
     """

@@ -1,3 +1,5 @@
+import random
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -53,3 +55,23 @@ def test_copies_do_not_fill_the_training_sample(spark, monkeypatch):
     monkeypatch.setattr(weak_labels, "staged", counted)
     weak_labels.fit(docs, training_rows=300)
     assert 200 < sizes[0] < 400
+
+
+def test_texts_in_other_scripts_stay(spark):
+    """The texts are made up for the test: random sentences of common characters and words."""
+    rng = random.Random(5)
+    chinese = "的一是在不了有和人这中大为上个国我以要他时来用们生到作地于出就分对成会可主发年动同工也能下过子说产种面而方后多定行学法所民得经"
+    russian = "дом город утром человек работа быстро новый время после дорога вечером книга читать старый".split()
+
+    def sentence(kind):
+        if kind == "chinese":
+            return "".join(rng.choices(chinese, k=rng.randint(8, 20))) + "，" + "".join(rng.choices(chinese, k=9)) + "。"
+        return " ".join(rng.choices(russian, k=rng.randint(6, 14))).capitalize() + "."
+
+    kinds = {"chinese": "", "russian": " "}
+    texts = [(k, between.join(sentence(k) for _ in range(12))) for k, between in kinds.items() for _ in range(60)]
+    more = spark.createDataFrame(texts, "kind string, text string")
+    docs = spark.read.parquet(data_path("sf0.01/documents.parquet")).select(F.lit("given").alias("kind"), "text")
+    kept = {r["kind"]: r["kept"] for r in classify(docs.union(more)).groupBy("kind").agg(F.avg(F.col("keep").cast("int")).alias("kept")).collect()}
+    assert kept["chinese"] == kept["russian"] == 1
+    assert kept["given"] < 1
