@@ -35,3 +35,27 @@ def test_reading_one_split_leaves_the_other_unread(spark, scratch):
         assert "PartitionFilters: [isnotnull(split" in plan
         files = {r[0] for r in df.select(F.input_file_name()).distinct().collect()}
         assert files and all(f"/split={split}/" in f for f in files)
+
+
+def test_assembled_vectors_hold_each_cell_in_order(spark):
+    folder = data_path("odd")
+    numeric = (
+        "tm_encode_3 prior_account prior_repay credit_limit account_balance minimun_repay consume_count account adjust_account "
+        "circulated_interest avaliable_balance cash_limit browse_data browse_tag loan_time time f3 f4"
+    ).split()
+    codes = ["sex", "occupation", "education", "marriage", "household", "repay_state"]
+    labels = {}
+    for user, label in load_tables(spark, folder, ["overdue"])["overdue"].select(S.KEY, "label").collect():
+        if user is not None and label is not None:
+            labels[user] = max(label, labels.get(user, label))
+
+    def place(name):
+        column, level = name.split("#")
+        return codes.index(column), int(level)
+
+    wanted = []
+    for row in P.build_features_nulls(spark, folder).collect():
+        cells = [row[c] for c in numeric] + [row["dummies"][d] for d in sorted(row["dummies"], key=place)]
+        wanted.append((row[S.KEY], [None if x is None else float(x) for x in cells], labels.get(row[S.KEY])))
+    got = [(r[S.KEY], r["features"], r["label"]) for r in P.assemble_features(spark, folder).collect()]
+    assert sorted(map(repr, got)) == sorted(map(repr, wanted))
