@@ -2,8 +2,9 @@
 
 The words form a trie that lies in a table of edges, each with a few letters.  A search
 is a table of states (word, position, node, edits), which one join with the edges takes a
-level further.  A state without an edit meets every edge of its node; one with an edit
-needs the edge that has exactly the word's next letters, so it ends at a neighbour or dies.
+level further.  A state without an edit meets every edge of its node.  One with an edit can
+only go on with exactly the word's other letters, so one join with the trie's ends tells
+whether it reaches a neighbour.
 
 Of two neighbours, either the first or the last half is the same.  So each word is in the
 trie forwards and backwards, and a search starts where its own first half ends.  Edges grow
@@ -16,6 +17,8 @@ import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,11 +27,14 @@ from pyspark.sql import functions as F
 from arrears.llm.common import read_table, staged
 
 LETTERS = r"A-Za-zÀ-ÿ"
-UPPER_TO_LOWER = {ord(c): c.lower() for c in "ABCDEFGHIJKLMNOPQRSTUVWXYZ"}
+UPPER_TO_LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 
 #: Depth of the first nodes at which a search can start: a mark and three letters.
 FIRST_DEPTH = 4
 
+#: Nodes at least this deep have few edges, so that edges of several letters cost little.
+FEW_BELOW = 12
+
 #: A form's count has fewer digits than this, so chains of forms, each 10 times as frequent, are shorter.
 COUNT_DIGITS = 19
 
@@ -46,11 +52,9 @@ def word_counts(docs: DataFrame, misspelt: int = 31, shortest: int = 7, id_col:
         for batch in batches:
             total: Counter[str] = Counter()
             for i, text in zip(batch["id"].to_pylist(), batch["text"].to_pylist(), strict=True):
-                own: Counter[str] = Counter()
-                for word, n in Counter(words.findall(text or "")).items():
-                    own[word.translate(UPPER_TO_LOWER)] += n
                 start = zlib.crc32(f"{'' if i is None else i}:".encode())
-                for word, n in own.items():
+                lowered = (text or "").encode().translate(UPPER_TO_LOWER).decode()
+                for word, n in Counter(words.findall(lowered)).items():
                     check = zlib.crc32(word.encode(), start)
                     if not check % misspelt:
                         at = check % len(word)
@@ -64,10 +68,10 @@ def word_counts(docs: DataFrame, misspelt: int = 31, shortest: int = 7, id_col:
 
 
 def _depths(longest: int) -> list[int]:
-    """Depths of the nodes on the way to a word's end.  An edge has a quarter of its depth in letters, one at least."""
+    """Depths of the nodes on the way to a word's end.  Edges have one letter, and more where nodes have few."""
     depths = [FIRST_DEPTH]
     while depths[-1] < longest:
-        depths.append(depths[-1] + max(1, depths[-1] // 4))
+        depths.append(depths[-1] + (1 if depths[-1] < FEW_BELOW else depths[-1] // 3))
     return depths
 
 
@@ -83,66 +87,70 @@ def neighbours(words: DataFrame) -> DataFrame:
     can be any but ``$``; null ones have no neighbours, and repeated ones count once.
     """
     words = words.select("word").filter("word IS NOT NULL").distinct()
-    held = staged(words.select(F.explode(_both_ways(F.col("word"))).alias("word")), "words")
-    longest = held.agg(F.max(F.length("word"))).first()[0] or 0
-    depths = F.lit(_depths(longest)).cast("array<int>")
     size = F.length("word")
-    steps = F.filter(depths, lambda d: d < size)
-    paths = held.select("word", F.posexplode(steps).alias("level", "depth"))
-    next_depth = F.least(F.element_at(depths, F.col("level") + 2), size)
-    edges = paths.select(
-        "level",
-        F.left("word", "depth").alias("node"),
-        F.substring("word", F.col("depth") + 1, next_depth - F.col("depth")).alias("label"),
-        F.left("word", next_depth).alias("child"),
-    )
-    edges = staged(edges.distinct(), "edges")
+    backwards = F.left("word", F.lit(1)) == "<"
     # The half that must agree: searches in both directions together allow an edit at any letter.
-    half = F.floor((size - 2) / 2) + F.when(F.left("word", F.lit(1)) == "<", (size - 2) % 2).otherwise(0) + 1
-    start = F.greatest(F.size(F.filter(depths, lambda d: d <= half)) - 1, F.lit(0))
-    states = held.select("word", start.alias("level")).withColumn("at", F.element_at(depths, F.col("level") + 1))
-    states = states.select("word", "at", "level", F.left("word", "at").alias("node"), F.lit(0).alias("edits"))
-    found = None
-    while not states.isEmpty():
-        states = staged(_next_level(states, edges, depths), "states")
-        ended = F.col("node").endswith("$")
-        met = states.filter(ended & (F.col("edits") == 1) & (F.col("at") == F.length("word"))).select("word", "node")
-        found = met if found is None else found.union(met)
-        states = states.filter(~ended)
-    if found is None:
+    half = F.floor((size - 2) / 2) + F.when(backwards, (size - 2) % 2).otherwise(0) + 1
+    held = words.select(F.explode(_both_ways(F.col("word"))).alias("word"))
+    held = staged(held.withColumn("half", half.cast("int")), "words")
+    depths = _depths(held.agg(F.max(size)).first()[0] or 0)
+    if len(depths) == 1:
         return words.select("word", F.col("word").alias("near")).limit(0)
-    backwards = F.left("word", F.lit(1)) == "<"
+    edges = staged(_edges(held, depths), "edges")
+    arrived, edited = None, []
+    for depth, below in pairwise(depths):
+        # A search starts at the deepest node in its word's half, but no higher than the first nodes.
+        first = F.col("half") < below if depth == FIRST_DEPTH else F.col("half").between(depth, below - 1)
+        node = F.left("word", F.lit(depth))
+        states = held.filter(first).select("word", F.lit(depth).alias("at"), node.alias("node"), F.lit(0).alias("edits"))
+        states = states if arrived is None else states.union(arrived)
+        states = staged(_next_level(states, edges.filter(F.col("depth") == depth), below - depth), "states")
+        arrived = states.filter((F.col("edits") == 0) & ~F.col("node").endswith("$"))
+        edited.append(states.filter("edits = 1"))
+    # After its edit a state has one way on, the word's other letters: it takes that to the end at once, if it is there.
+    rest = F.substring(F.col("word"), F.col("at") + 1, size)
+    ends = reduce(DataFrame.union, edited).select("word", F.concat("node", rest).alias("node"))
+    found = ends.join(held.select(F.col("word").alias("node")), "node")
     pair = [F.expr(f"substring({c}, 2, length({c}) - 2)") for c in ("word", "node")]
     pairs = found.select(*[F.when(backwards, F.reverse(p)).otherwise(p).alias(n) for p, n in zip(pair, ("word", "near"), strict=True)])
     # A search only replaces and deletes: what it would insert, the other word's search deletes.
-    return pairs.union(pairs.select("near", "word")).distinct()
+    both = F.array(F.struct("word", "near"), F.struct(F.col("near").alias("word"), F.col("word").alias("near")))
+    return pairs.select(F.inline(both)).distinct()
 
 
-def _next_level(states: DataFrame, edges: DataFrame, depths: Column) -> DataFrame:
-    """All states one edge further."""
+def _edges(held: DataFrame, depths: list[int]) -> DataFrame:
+    """The trie's edges: the depth and path of the node above, and the letters that lead to the one below."""
+    steps = F.array(*[F.struct(F.lit(d).alias("depth"), F.lit(b).alias("below")) for d, b in pairwise(depths)])
+    paths = held.select("word", F.inline(steps)).filter(F.col("depth") < F.length("word"))
+    letters = F.substring(F.col("word"), F.col("depth") + 1, F.col("below") - F.col("depth"))
+    return paths.select("depth", F.left("word", "depth").alias("node"), letters.alias("label")).distinct()
+
+
+def _next_level(states: DataFrame, edges: DataFrame, width: int) -> DataFrame:
+    """States without an edit one edge further, with an edit or without; edges have ``width`` letters or end a word."""
+    states = states.select(
+        "*",
+        F.substring(F.col("word"), F.col("at") + 1, F.lit(width)).alias("ahead"),
+        F.substring(F.col("word"), F.col("at") + 1, F.lit(width + 1)).alias("longer"),
+    )
     size = F.length("label")
-    ahead = F.substring(F.col("word"), F.col("at") + 1, size)
-    longer = F.substring(F.col("word"), F.col("at") + 1, size + 1)
+    same = F.col("ahead") == F.col("label")
+    # Of two words that differ in one letter, only the lesser one's search goes on.
+    replaced = (F.col("ahead") < F.col("label")) & (F.length("ahead") == size)
+    # Of equal letters in a row the last one is deleted, so an edge that fits as it stands needs no deletion.
+    deleted = ~same & (F.length("longer") == size + 1)
+    if width == 1:
+        deleted &= F.substring("longer", 2, 1) == F.col("label")
+    else:
+        replaced &= F.levenshtein("ahead", "label", 1) == 1
+        deleted &= F.levenshtein("longer", "label", 1) == 1
     moves = F.array(
-        F.when(ahead == F.col("label"), F.struct(size.alias("by"), F.lit(0).alias("edits"))),
-        # Of two words that differ in one letter, only the lesser one's search goes on.
-        F.when(
-            (ahead < F.col("label")) & (F.length(ahead) == size) & (F.levenshtein(ahead, "label", 1) == 1),
-            F.struct(size.alias("by"), F.lit(1).alias("edits")),
-        ),
-        F.when(
-            (F.length(longer) == size + 1) & (F.levenshtein(longer, "label", 1) == 1),
-            F.struct((size + 1).alias("by"), F.lit(1).alias("edits")),
-        ),
+        F.when(same | replaced, F.struct(size.alias("by"), F.when(same, 0).otherwise(1).alias("edits"))),
+        F.when(deleted, F.struct((size + 1).alias("by"), F.lit(1).alias("edits"))),
     )
-    fresh = states.filter("edits = 0").drop("edits").join(edges, ["level", "node"])
-    fresh = fresh.select("word", "at", "level", "child", F.explode(moves).alias("move")).filter("move IS NOT NULL")
-    fresh = fresh.select("word", F.col("at") + F.col("move.by"), F.col("level") + 1, "child", "move.edits")
-    width = F.element_at(depths, F.col("level") + 2) - F.element_at(depths, F.col("level") + 1)
-    only = F.concat("node", F.substring(F.col("word"), F.col("at") + 1, width))
-    edited = states.filter("edits = 1").withColumn("child", only).join(edges.select("level", "child", "label"), ["level", "child"])
-    edited = edited.select("word", F.col("at") + size, F.col("level") + 1, "child", "edits")
-    return fresh.union(edited).toDF("word", "at", "level", "node", "edits")
+    moved = states.join(edges, "node").filter(same | replaced | deleted)
+    moved = moved.select("word", "at", F.concat("node", "label").alias("child"), F.explode(moves).alias("move")).filter("move IS NOT NULL")
+    return moved.select("word", (F.col("at") + F.col("move.by")).alias("at"), F.col("child").alias("node"), "move.edits")
 
 
 def variants(words: DataFrame, times: int = 10) -> DataFrame:
