@@ -69,3 +69,16 @@ def test_merging_sources_keeps_the_greatest_profile_whole(spark):
     merged = P.merge_sources_wide(tables)
     found = {r[0]: tuple(r)[1:] for r in merged.filter("userid IN (1, 2)").select(S.KEY, *S.PROFILE_CODES).collect()}
     assert found == {1: (1, 2, 0, 0, 3), 2: (0, 0, 0, 0, 0)}
+
+
+@pytest.mark.parametrize("largest", [3, 4_999_999, 2**31 - 1])
+def test_merging_sources_keeps_the_greatest_profile_and_sorts_no_event_rows(spark, largest):
+    tables = load_tables(spark, data_path("sf0.001"), P.FEATURE_SOURCES)
+    # Made-up profiles: the greatest row is kept whole, and no code counts as 0.
+    profiles = [(1, 1, None, 9, 9, 9), (1, 1, 2, 0, None, largest), (2, None, None, None, None, None), (3, -largest, 1, 1, 1, 1), (3, -largest, 1, 1, 2, -7)]
+    tables["user_info"] = spark.createDataFrame([(*r, "train") for r in profiles], tables["user_info"].schema)
+    merged = P.merge_sources_wide(tables)
+    found = {r[0]: tuple(r)[1:] for r in merged.filter("userid IN (1, 2, 3)").select(S.KEY, *S.PROFILE_CODES).collect()}
+    assert found == {1: (1, 2, 0, 0, largest), 2: (0, 0, 0, 0, 0), 3: (-largest, 1, 1, 2, -7)}
+    if largest < 2**31 - 1:
+        assert "SortAggregate" not in merged._jdf.queryExecution().executedPlan().toString()
