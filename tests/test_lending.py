@@ -131,3 +131,16 @@ def test_the_full_settings_find_late_payers(spark):
     _, table = B.train_boosted(data, names, replace(B.REFERENCE_PARAMS, rounds=100))
     auc = {r["set"]: r["auc"] for r in exact_auc(table.filter("set != 'score'"), ["set"], "margin").collect()}
     assert auc["train"] > 0.55 and auc["validation"] > 0.55
+
+
+def test_spread_rows_and_sums_added_on_the_cluster_change_no_tree(made_up, monkeypatch):
+    data = made_up.drop("fold")
+    one, _ = B.train_boosted(data, ["x", "z", "n"], EASY)
+    tasks, sums = [], B.node_histograms
+    monkeypatch.setattr(B, "node_histograms", lambda *args: tasks.append(args[-1]) or sums(*args))
+    monkeypatch.setattr(B, "LEAST_ROWS", 300)
+    spread, _ = B.train_boosted(data, ["x", "z", "n"], EASY)
+    assert set(tasks) == {3}
+    monkeypatch.setattr(B, "SUMS_AT_ONCE", 0)
+    added, _ = B.train_boosted(data, ["x", "z", "n"], EASY)
+    assert _splits(one) == _splits(spread) == _splits(added)
