@@ -1,5 +1,6 @@
 """Saved models, explanations and honest quality figures (small inputs are made up for the tests)."""
 
+import os
 import random
 from dataclasses import replace
 
@@ -144,3 +145,26 @@ def test_spread_rows_and_sums_added_on_the_cluster_change_no_tree(made_up, monke
     monkeypatch.setattr(B, "SUMS_AT_ONCE", 0)
     added, _ = B.train_boosted(data, ["x", "z", "n"], EASY)
     assert _splits(one) == _splits(spread) == _splits(added)
+
+
+def test_a_deep_tree_takes_few_jobs(made_up, monkeypatch):
+    """Small nodes are finished by one job, with the trees that a job for each level gives."""
+    data, jobs, sums = made_up.drop("fold"), [], B.node_histograms
+    monkeypatch.setattr(B, "node_histograms", lambda *args: jobs.append(1) or sums(*args))
+    deep = replace(EASY, max_depth=6)
+    few, table = B.train_boosted(data, ["x", "z", "n"], deep)
+    assert max(n for t in few.trees for n in t.splits) >= 2**4
+    assert len(jobs) <= 1 + deep.rounds
+    monkeypatch.setattr(B, "ROWS_TOGETHER", 0)
+    many, other = B.train_boosted(data, ["x", "z", "n"], deep)
+    assert _splits(few) == _splits(many)
+    margins = {r["userid"]: r["margin"] for r in table.collect()}
+    assert all(r["margin"] == pytest.approx(margins[r["userid"]]) for r in other.collect())
+
+
+def test_training_leaves_no_margins_behind(spark, made_up):
+    folder = spark.sparkContext._jsc.sc().getCheckpointDir().get()
+    before = set(os.listdir(folder.removeprefix("file:")))
+    B.train_boosted(made_up.drop("fold"), ["x", "z", "n"], replace(EASY, checkpoint_splits=1))
+    new = set(os.listdir(folder.removeprefix("file:"))) - before
+    assert len(new) == 3  # binned rows, packed rows and the result
