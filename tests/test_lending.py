@@ -154,7 +154,7 @@ def test_a_deep_tree_takes_few_jobs(made_up, monkeypatch):
     deep = replace(EASY, max_depth=6)
     few, table = B.train_boosted(data, ["x", "z", "n"], deep)
     assert max(n for t in few.trees for n in t.splits) >= 2**4
-    assert len(jobs) <= 1 + deep.rounds
+    assert len(jobs) == 2  # the first root's sums; each tree's last job sums the next root
     monkeypatch.setattr(B, "ROWS_TOGETHER", 0)
     many, other = B.train_boosted(data, ["x", "z", "n"], deep)
     assert _splits(few) == _splits(many)
